@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loafcast.operators import catalog, holidays, movements, sales
 from loafcast.settings import BREAD, DELIVERY, RETURN, SalesRules
+from loafcast.sources import text_files
 from loafcast.sources.inputs import read_input, stream_input
 
 # The input table of each kind of line.
@@ -39,13 +40,21 @@ class History:
 
     def lines(self, *kinds: str) -> DataFrame:
         """The unchecked lines of the given kinds, by default both, with their `kind`."""
-        tables = [self._open(LINE_TABLES[kind]).withColumn("kind", F.lit(kind)) for kind in kinds or LINE_TABLES]
+        tables = [self._open(kind).withColumn("kind", F.lit(kind)) for kind in kinds or LINE_TABLES]
         return reduce(DataFrame.unionByName, tables)
 
     def kept_lines(self, *kinds: str) -> DataFrame:
         """The valid lines of the products that are forecast."""
         return movements.kept_lines(self.lines(*kinds), self.products)
 
+    def undated_lines(self) -> DataFrame:
+        """The lines that are dropped only because their date cannot be read."""
+        return movements.undated_lines(self.lines(), self.products)
+
+    def conflicting_products(self) -> DataFrame:
+        """The catalog rows that are rejected because they contradict each other."""
+        return catalog.conflicting_versions(self.catalog)
+
     def daily_totals(self) -> DataFrame:
         """Booked deliveries and returns per series and day, before any correction."""
         return sales.daily_totals(self.kept_lines())
@@ -58,8 +67,8 @@ class History:
         """Daily net sales of the frequent series, with their category and booked returns."""
         return sales.daily_sales(self.daily_totals(), self.rules)
 
-    def _open(self, table: str) -> DataFrame:
-        return read_input(self.spark, self.data_dir, table)
+    def _open(self, kind: str) -> DataFrame:
+        return read_input(self.spark, self.data_dir, LINE_TABLES[kind])
 
 
 @dataclass
@@ -68,5 +77,31 @@ class StreamedHistory(History):
 
     files_per_batch: int | None = None
 
-    def _open(self, table: str) -> DataFrame:
-        return stream_input(self.spark, self.data_dir, table, self.files_per_batch)
+    def _open(self, kind: str) -> DataFrame:
+        return stream_input(self.spark, self.data_dir, LINE_TABLES[kind], self.files_per_batch)
+
+
+@dataclass(kw_only=True)
+class ExportedHistory(History):
+    """A history whose lines and catalog are the source system's three text files.
+
+    `date_format` and `quoted_line_breaks` are those of `text_files.read_movements`.
+    """
+
+    deliveries_file: str
+    returns_file: str
+    catalog_file: str
+    date_format: str | None = None
+    quoted_line_breaks: bool = True
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return text_files.read_catalog(self.spark, f"{self.data_dir}/{self.catalog_file}")
+
+    def _open(self, kind: str) -> DataFrame:
+        return text_files.read_movements(
+            self.spark,
+            f"{self.data_dir}/{self.deliveries_file if kind == DELIVERY else self.returns_file}",
+            date_format=self.date_format,
+            quoted_line_breaks=self.quoted_line_breaks,
+        )

@@ -93,6 +93,14 @@ TARGETS = (QUANTITY, GAP)
 BASE_COLUMNS = [*SALES_COLUMNS, GAP.label, *CODE_COLUMNS, *CALENDAR_COLUMNS]
 
 
+def target_named(name: str) -> Target:
+    """The target of the model 'quantity' or 'gap'."""
+    for target in TARGETS:
+        if target.name == name:
+            return target
+    raise ValueError(f"Unknown model {name!r}; use one of {[target.name for target in TARGETS]}.")
+
+
 def with_gap(sales: DataFrame) -> DataFrame:
     """Add the gap model's label to the daily sales."""
     return sales.withColumn(GAP.label, days_since_previous())

@@ -37,31 +37,24 @@ def lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _nearest_day(asks: DataFrame, days: DataFrame, on: str, name: str, forward: bool) -> DataFrame:
-    """Sort asks and days into one timeline per series, so that no pairs of them are ever formed."""
-    found = F.struct(*[column for column in days.columns if column not in SERIES])
+def with_nearest_days(asks: DataFrame, days: DataFrame, on: str) -> DataFrame:
+    """As-of join: find the two rows of `days` that surround each ask within its series.
+
+    Struct `previous` is the latest day on or before the ask's column `on`, and struct `following`
+    the first day strictly after it; each is null if there is none. Asks and days are sorted into
+    one timeline, so pairs of them are never formed.
+    """
+    day = F.struct(*[column for column in days.columns if column not in SERIES])
     timeline = asks.withColumn("_is_ask", F.lit(True)).unionByName(
-        days.select(*SERIES, F.col("date").alias(on), found.alias(name), F.lit(False).alias("_is_ask")),
+        days.select(*SERIES, F.col("date").alias(on), day.alias("_day"), F.lit(False).alias("_is_ask")),
         allowMissingColumns=True,
     )
-    direction = F.desc if forward else F.asc
-    so_far = (
-        Window.partitionBy(*SERIES)
-        .orderBy(direction(on), direction("_is_ask"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carried = timeline.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
-    return carried.where("_is_ask").drop("_is_ask")
-
-
-def latest_day_until(asks: DataFrame, days: DataFrame, on: str, name: str) -> DataFrame:
-    """Add the series' latest row of `days` dated on or before column `on`, as struct `name`."""
-    return _nearest_day(asks, days, on, name, forward=False)
-
-
-def first_day_after(asks: DataFrame, days: DataFrame, on: str, name: str) -> DataFrame:
-    """Add the series' first row of `days` dated strictly after column `on`, as struct `name`."""
-    return _nearest_day(asks, days, on, name, forward=True)
+    in_order = Window.partitionBy(*SERIES).orderBy(on, "_is_ask")
+    neighbours = {
+        "previous": F.expr("lag(_day) IGNORE NULLS").over(in_order),
+        "following": F.expr("lead(_day) IGNORE NULLS").over(in_order),
+    }
+    return timeline.withColumns(neighbours).where("_is_ask").drop("_is_ask", "_day")
 
 
 def label_changes(

@@ -10,12 +10,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loafcast.functions.dates import minutes_since
 from loafcast.functions.numbers import finite_or_null, total
 from loafcast.functions.text import is_missing, parse_day
 from loafcast.operators.joins import lookup
-
-# The fields of a booked line, in the order of the source system's files.
-LINE_FIELDS = ["customer_id", "delivery_point_id", "date", "product_id", "quantity"]
+from loafcast.settings import LINE_FIELDS, RUN_HOUR
 
 
 def quantity_of(kind: str) -> Column:
@@ -23,6 +22,11 @@ def quantity_of(kind: str) -> Column:
     return F.when(F.col("kind") == kind, F.col("quantity"))
 
 
+def seen_by_run_after(day: Column) -> Column:
+    """Whether a line had been loaded when the run on the morning after `day` started."""
+    return minutes_since(day, F.col("loaded_at")) < (24 + RUN_HOUR) * 60
+
+
 def _lacks_field() -> Column:
     texts = [is_missing(F.col(name)) for name in LINE_FIELDS if name != "quantity"]
     return reduce(or_, texts, finite_or_null(F.col("quantity")).isNull())
@@ -73,3 +77,22 @@ def audit_lines(lines: DataFrame, judged_products: DataFrame) -> DataFrame:
         .groupBy("kind", load_month, "outcome")
         .agg(F.count("*").alias("line_count"), total(finite_or_null(F.col("quantity"))).alias("quantity"))
     )
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The groups of valid lines that agree in all five fields, and the pieces that their copies add.
+
+    This is a single aggregation, so it works on streams too.
+    """
+    # Adding zero drops the sign of -0.0, which a stream's state would keep apart from 0.0.
+    return (
+        lines.withColumn("quantity", F.col("quantity") + 0.0)
+        .groupBy(*LINE_FIELDS)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .where(F.col("copies") > 1)
+        .withColumn("excess_quantity", F.col("quantity") * (F.col("copies") - 1))
+    )

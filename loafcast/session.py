@@ -73,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """Turn a few records into a DataFrame. Going through Arrow starts no Python workers."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields).coalesce(1)
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list:

@@ -12,14 +12,18 @@ SERIES_DAY = [*SERIES, "date"]
 FIRST_YEAR = 1900
 LAST_YEAR = 2099
 
-# The two kinds of booked line.
+# The two kinds of booked line, and a line's fields in the order of the source system's files.
 DELIVERY = "delivery"
 RETURN = "return"
+LINE_FIELDS = ["customer_id", "delivery_point_id", "date", "product_id", "quantity"]
+
+# The hour at which the daily run reads the previous day's lines.
+RUN_HOUR = 6
 
 # Defaults for a history of 2018 to 2021: its last year is held out to test the models, and a run
 # takes place on the morning after its last day. Scheduled runs pass their own time.
 TEST_FROM = date(2021, 1, 1)
-RUN_TIME = datetime(2022, 1, 1, 6)
+RUN_TIME = datetime(2022, 1, 1, RUN_HOUR)
 
 
 @dataclass(frozen=True)

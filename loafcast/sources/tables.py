@@ -7,6 +7,7 @@ overwritten or deleted. A table has one writer at a time.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -44,6 +45,12 @@ class Table:
         """The finished writes, oldest first."""
         return [write for write in self._begun() if filesystem.exists(self.spark, f"{write.path}/_SUCCESS")]
 
+    def current_writes(self) -> list[Write]:
+        """The writes that make up the table now: the last full copy and all that followed it."""
+        writes = self.writes()
+        last_full = max((write.number for write in writes if write.kind == _FULL), default=0)
+        return [write for write in writes if write.number >= last_full]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.writes())
@@ -54,7 +61,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self.read_writes(self._current())
+        return self.read_writes(self.current_writes())
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows that the given writes stored."""
@@ -64,6 +71,10 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         return self.spark.createDataFrame([], self._schema).limit(0)
 
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows that the write with this tag stored."""
+        return self.read_writes([write for write in self.writes() if write.tag == tag])
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         return self.read_writes([self._write(rows, _FULL)])
@@ -82,11 +93,6 @@ class Table:
         writes = [Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in matches if name]
         return sorted(writes, key=lambda write: write.number)
 
-    def _current(self) -> list[Write]:
-        writes = self.writes()
-        last_full = max((write.number for write in writes if write.kind == _FULL), default=0)
-        return [write for write in writes if write.number >= last_full]
-
     def _reader(self) -> DataFrameReader:
         return self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
 
@@ -123,11 +129,11 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or replace by key, unless a write with the same tag has finished before."""
         self.append(rows, tag)
-        if len(self._current()) > self.compact_after:
+        if len(self.current_writes()) > self.compact_after:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        writes = self._current()
+        writes = self.current_writes()
         base = self.read_writes(writes[:1])
         if len(writes) <= 1:
             return base
@@ -158,23 +164,22 @@ class RunTable(Table):
         super().__init__(spark, path, schema)
         self.file_format = file_format
 
-    def run_folders(self) -> dict[str, str]:
-        """The folder that now holds each run, by its ISO date. Any tool can read one on its own."""
+    def run_folders(self, writes: Sequence[Write] | None = None) -> dict[str, str]:
+        """The folder that holds each run, by its ISO date. Any tool can read one on its own."""
         return {
             name.removeprefix("as_of="): f"{write.path}/{name}"
-            for write in self._current()
+            for write in (self.current_writes() if writes is None else writes)
             for name in filesystem.list_names(self.spark, write.path)
             if name.startswith("as_of=")
         }
 
-    def read(self) -> DataFrame:
-        by_write: dict[str, list[str]] = {}
-        for folder in self.run_folders().values():
-            by_write.setdefault(folder.rpartition("/")[0], []).append(folder)
-        runs = [
-            self._reader().load(folders, self.file_format, basePath=base) for base, folders in by_write.items()
-        ]
-        return reduce(DataFrame.unionByName, runs, self.read_writes([]))
+    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
+        by_write = defaultdict(list)
+        for folder in self.run_folders(writes).values():
+            by_write[folder.rpartition("/")[0]].append(folder)
+        runs = [self._reader().load(folders, self.file_format, basePath=base) for base, folders in by_write.items()]
+        return reduce(DataFrame.unionByName, runs, super().read_writes([]))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).partitionBy("as_of")
+        # Rebalancing gives a small run one file and splits a large one over many tasks.
+        return rows.hint("rebalance", "as_of").write.format(self.file_format).partitionBy("as_of")
