@@ -186,8 +186,7 @@ def recent_history(sales: DataFrame) -> DataFrame:
             gaps_between(F.col("days.date")).alias(GAP.recent),
         )
     )
-    as_of = series.agg(F.max("last_deliv_date")).first()[0]
-    return series.withColumn("as_of", F.lit(as_of).cast("date"))
+    return series.withColumn("as_of", series.agg(F.max("last_deliv_date")).scalar())
 
 
 def with_recent_features(recent: DataFrame, target: Target) -> DataFrame:

@@ -1,16 +1,22 @@
-"""Helpers for comparing results and for running the SQL definitions."""
+"""Helpers for comparing results, running the SQL definitions, and stopping jobs halfway."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loafcast.definitions import definition
+from loafcast.session import small_frame
 from loafcast.sources.inputs import SCHEMAS
+from loafcast.sources.tables import Table
 
 
 def defined(name: str, data_dir: str | Path) -> pa.Table:
@@ -33,6 +39,38 @@ def frame(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def rows_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few tuples."""
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def stored(spark: SparkSession, folder: str | Path, name: str) -> DataFrame:
+    """A table that a job has written."""
+    return Table(spark, f"{folder}/{name}").read()
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping_at(table_name: str, *, finished: bool = False) -> Iterator[None]:
+    """Expect a job to stop at its first write to a table, leaving that write unfinished or just finished."""
+    write = Table._write
+
+    def stopping_write(table: Table, *arguments):
+        done = write(table, *arguments)
+        if Path(table.path).name != table_name:
+            return done
+        if not finished:
+            Path(done.path, "_SUCCESS").unlink()
+        raise Stop(f"stopped at {table_name}")
+
+    with patch.object(Table, "_write", stopping_write), pytest.raises(Exception, match=f"stopped at {table_name}"):
+        yield
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, list | tuple):
         return 1, [_sort_key(item) for item in value]
