@@ -24,8 +24,11 @@ def missing_to_null(text: Column) -> Column:
 
 
 def parse_day(text: Column) -> Column:
-    """The day that the text names, without any time of day; null if it is unreadable."""
-    return F.when(text.rlike(ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
+    """The day that the text names, without any time of day; null if it is unreadable.
+
+    Spark's cast reads such text and rejects impossible days, but on its own it accepts too much.
+    """
+    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 
 
 def parse_quantity(text: Column) -> Column:

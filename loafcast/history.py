@@ -83,25 +83,17 @@ class StreamedHistory(History):
 
 @dataclass(kw_only=True)
 class ExportedHistory(History):
-    """A history whose lines and catalog are the source system's three text files.
-
-    `date_format` and `quoted_line_breaks` are those of `text_files.read_movements`.
-    """
+    """A history whose lines and catalog are the source system's three text files."""
 
     deliveries_file: str
     returns_file: str
     catalog_file: str
     date_format: str | None = None
-    quoted_line_breaks: bool = True
 
     @cached_property
     def catalog(self) -> DataFrame:
         return text_files.read_catalog(self.spark, f"{self.data_dir}/{self.catalog_file}")
 
     def _open(self, kind: str) -> DataFrame:
-        return text_files.read_movements(
-            self.spark,
-            f"{self.data_dir}/{self.deliveries_file if kind == DELIVERY else self.returns_file}",
-            date_format=self.date_format,
-            quoted_line_breaks=self.quoted_line_breaks,
-        )
+        name = self.deliveries_file if kind == DELIVERY else self.returns_file
+        return text_files.read_movements(self.spark, f"{self.data_dir}/{name}", self.date_format)

@@ -20,6 +20,9 @@ VARIATION_CUTOFF = 0.49
 DRIFT_BINS = 10
 LEAST_SHARE = 0.0001
 
+# A delivery is compared with this many on either side of it.
+NEIGHBOURS = 3
+
 
 def calendar_days(sales: DataFrame) -> DataFrame:
     """One row per series and calendar day of its life, with true 7-day and 28-day totals.
@@ -128,6 +131,22 @@ def croston(sales: DataFrame, smoothing: float) -> DataFrame:
     )
 
 
+def suspect_quantities(sales: DataFrame, factor: float) -> DataFrame:
+    """The days on which at least `factor` times the series' `usual_quantity` was delivered.
+
+    That is the median of the day and its neighbours, so neither a season nor a second slip hides one.
+    """
+    nearby = F.collect_list("deliveries").over(by_date().rowsBetween(-NEIGHBOURS, NEIGHBOURS))
+    median = F.expr("(get(nearby, int((size(nearby) - 1) div 2)) + get(nearby, int(size(nearby) div 2))) / 2")
+    deliveries, usual = F.col("deliveries"), F.col("usual_quantity")
+    return (
+        sales.withColumn("nearby", F.sort_array(nearby))
+        .withColumn("usual_quantity", median)
+        .where((usual > 0) & (deliveries >= factor * usual))
+        .select(*SERIES_DAY, "deliveries", "usual_quantity", (deliveries / usual).alias("times_usual"))
+    )
+
+
 def measures(sales: DataFrame) -> DataFrame:
     """Both labels in long form: `measure` 'sold' or 'gap', and its `value`, per product and date."""
     both = sales.select(

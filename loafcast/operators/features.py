@@ -124,8 +124,11 @@ def with_calendar(rows: DataFrame, dictionaries: DataFrame, calendar: DataFrame,
 
 
 def base_features(sales: DataFrame, dictionaries: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
-    """Add the gap, the codes and, given a calendar, the calendar features to the daily sales."""
-    rows = encode_ids(with_gap(sales), dictionaries)
+    """Add the codes, the gap and, given a calendar, the calendar features to the daily sales.
+
+    Codes come first because a large dictionary moves the rows; all windows after it share one shuffle.
+    """
+    rows = with_gap(encode_ids(sales, dictionaries))
     return rows if calendar is None else with_calendar(rows, dictionaries, calendar, "date")
 
 

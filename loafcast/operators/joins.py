@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loafcast.session import materialize
 from loafcast.settings import SERIES
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALT_BUCKETS = 32
 
 
@@ -30,6 +31,9 @@ def lookup(
     A larger one is shuffled with a salt, so that each key's facts spread over many tasks. The salt
     is a hash of `spread_by`, by default all fact columns, and so is the same when a task is retried.
     """
+    if estimated_bytes(dimension) > BROADCAST_LIMIT_BYTES:
+        # The estimate ignores what filters and aggregations remove; a stored copy shows the true size.
+        dimension = materialize(dimension)
     if estimated_bytes(dimension) <= BROADCAST_LIMIT_BYTES:
         return facts.join(F.broadcast(dimension), list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*(spread_by or facts.columns)), F.lit(SALT_BUCKETS)))

@@ -34,7 +34,8 @@ def _lacks_field() -> Column:
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The valid lines, with `date` turned from text into a date."""
-    return lines.where(~_lacks_field()).withColumn("date", parse_day(F.col("date"))).where("date IS NOT NULL")
+    text = F.col("date")
+    return lines.where(~_lacks_field() & parse_day(text).isNotNull()).withColumn("date", text.try_cast("date"))
 
 
 def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:

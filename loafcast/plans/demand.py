@@ -33,6 +33,13 @@ def intermittency_classes(spark: SparkSession, data_dir: str, *, rules: SalesRul
     return demand.intermittency_classes(History(spark, data_dir, rules).daily_sales())
 
 
+def suspect_quantities(
+    spark: SparkSession, data_dir: str, *, factor: float = 5.0, rules: SalesRules = BREAD
+) -> DataFrame:
+    """List deliveries far above their neighbours, mostly typing slips, which would distort 30 later lags."""
+    return demand.suspect_quantities(History(spark, data_dir, rules).daily_sales(), factor)
+
+
 def label_drift(
     spark: SparkSession, data_dir: str, *, test_from: date = TEST_FROM, rules: SalesRules = BREAD
 ) -> DataFrame:

@@ -13,7 +13,10 @@ from loafcast.sources.tables import Table
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Expand the holiday rules into `holidays`: each holiday, and the next day on which shops open."""
+    """Expand the holiday rules into `holidays`: each holiday, and the next day on which shops open.
+
+    No country is built in: the rules are whatever the data folder's `holiday_rules` table holds.
+    """
     return Table(spark, f"{work_folder(spark, output_dir)}/holidays").replace(History(spark, data_dir).calendar)
 
 

@@ -59,7 +59,6 @@ def daily_sales_from_files(
     *,
     rules: SalesRules = BREAD,
     date_format: str | None = None,
-    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Do `prepare_daily_sales` straight from the source system's three text files in `data_dir`.
 
@@ -74,7 +73,6 @@ def daily_sales_from_files(
         returns_file=returns_file,
         catalog_file=catalog_file,
         date_format=date_format,
-        quoted_line_breaks=quoted_line_breaks,
     )
     return _store_daily_sales(history, output_dir)
 

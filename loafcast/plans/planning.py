@@ -47,6 +47,12 @@ def delivery_schedule(
     return forecasts.delivery_schedule(forecast, calendar, horizon_days)
 
 
+def off_route_forecasts(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
+    """Flag baseline forecasts for a weekday on which the van does not call, which the date rule cannot know."""
+    forecast, _ = _average_forecast(History(spark, data_dir, rules))
+    return forecasts.off_route_forecasts(forecast)
+
+
 def production_plan(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
     """Add up the baseline forecast into the pieces to bake per day and product."""
     history = History(spark, data_dir, rules)

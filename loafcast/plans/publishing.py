@@ -1,4 +1,10 @@
-"""Jobs that publish logged model scores as forecasts, and follow them up."""
+"""Jobs that publish logged model scores as forecasts, and follow them up.
+
+Those that write take all logged runs, or just the `as_of` dates in `only_runs`.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,38 +19,55 @@ from loafcast.sources.inputs import read_input
 from loafcast.sources.tables import KeyedTable
 
 
-def _logged_forecasts(history: History, days: DataFrame | None = None) -> DataFrame:
+def _logged_forecasts(history: History, only: Sequence[date] = (), days: DataFrame | None = None) -> DataFrame:
     if days is None:
         days = history.kept_lines(DELIVERY).select(*SERIES_DAY).distinct()
     scores = read_input(history.spark, history.data_dir, "past_scores")
+    if only:
+        scores = scores.where(F.col("as_of").isin(*only))
     return runs.forecasts_from_scores(scores, days, history.calendar)
 
 
 def publish_forecast_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SalesRules = BREAD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    only_runs: Sequence[date] = (),
+    rules: SalesRules = BREAD,
 ) -> DataFrame:
     """Publish each run of logged scores as whole quantities and delivery dates that avoid holidays.
 
-    Returns all published runs as read back.
+    Publishing a run again replaces only that run. Returns all published runs as read back.
     """
     publisher = Publisher(spark, work_folder(spark, output_dir))
-    publisher.write_table(_logged_forecasts(History(spark, data_dir, rules)))
+    publisher.write_table(_logged_forecasts(History(spark, data_dir, rules), only_runs))
     return publisher.table.read()
 
 
 def nest_forecast_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SalesRules = BREAD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    only_runs: Sequence[date] = (),
+    rules: SalesRules = BREAD,
 ) -> DataFrame:
     """Export each logged run as one JSON document per shop, and return the documents as read back."""
     publisher = Publisher(spark, work_folder(spark, output_dir))
-    publisher.write_documents(_logged_forecasts(History(spark, data_dir, rules)))
+    publisher.write_documents(_logged_forecasts(History(spark, data_dir, rules), only_runs))
     return open_documents(publisher.documents.read()).select(
         "as_of", "delivery_point_id", F.size("products").cast("long").alias("products"), "document"
     )
 
 
 def upsert_current_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SalesRules = BREAD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    only_runs: Sequence[date] = (),
+    rules: SalesRules = BREAD,
 ) -> DataFrame:
     """Maintain `current_forecast`: each series' newest published forecast, beside the quantity before it.
 
@@ -52,15 +75,21 @@ def upsert_current_forecast(
     """
     path = f"{work_folder(spark, output_dir)}/current_forecast"
     table = KeyedTable(spark, path, SERIES, runs.STANDINGS_SCHEMA)
-    table.upsert(runs.updated_standings(table.read(), _logged_forecasts(History(spark, data_dir, rules))))
+    forecasts = _logged_forecasts(History(spark, data_dir, rules), only_runs)
+    table.upsert(runs.updated_standings(table.read(), forecasts))
     return runs.current_forecast(table.read())
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per run and product how much quantities moved since the run before, as jumpy plans cost too."""
+    return runs.revisions_by_product(runs.winning_scores(read_input(spark, data_dir, "past_scores")))
+
+
 def forecast_vs_actual(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
     """Set every logged forecast beside its series' next real delivery, with the errors in size and date."""
     history = History(spark, data_dir, rules)
     days = history.all_daily_sales().select(*SERIES_DAY, "sale_without_increase")
-    return runs.against_actuals(_logged_forecasts(history, days))
+    return runs.against_actuals(_logged_forecasts(history, days=days))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:

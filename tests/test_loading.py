@@ -27,7 +27,7 @@ C1|007|2018-01-04|C30|4
 C1|007|2018-01-04|D40|4
 C1|007|2018-01-04|20|4
 """
-RETURNS = "C1|007|2018-01-03|A10|5|\r\n"
+RETURNS = 'C1|007|2018-01-03|A10|2|\r\nC1|007|2018-01-03|A10|2\r\nC1|"007"|2018-01-03|A10|"1"\r\n'
 CATALOG = """\ufeffcategory_description,procut_code,product_name
 Dnevni hleb,A10,"White, loaf"
 Rezani hlebovi,020,Sliced rye
@@ -43,12 +43,10 @@ def exports(tmp_path):
     return tmp_path
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_text_files_keep_ids_as_text_and_drop_faulty_lines(spark, exports, quoted_line_breaks):
-    options = {"rules": EVERY_SERIES, "date_format": "dd.MM.yyyy", "quoted_line_breaks": quoted_line_breaks}
+def test_text_files_keep_ids_as_text_and_drop_faulty_lines(spark, exports):
     day = date(2018, 1, 3)
     assert_same_rows(
-        loading.daily_sales_from_files(spark, str(exports), **options),
+        loading.daily_sales_from_files(spark, str(exports), rules=EVERY_SERIES, date_format="dd.MM.yyyy"),
         [("007", "A10", day, 15, 5, 10.3, 10), ("7", "020", day, 5.5, 0, 5.72, 5.5)],
     )
 
