@@ -14,13 +14,13 @@ JULIAN_LAG_DAYS = 13
 SUNDAY = 6
 
 
-def season_name(day: Column) -> Column:
-    """The season in which the day lies."""
-    place_in_year = F.month(day) * 100 + F.dayofmonth(day)
-    season = F.when(day.isNotNull(), "winter")
-    for name, (month, first_day) in SEASON_STARTS.items():
-        season = F.when(place_in_year >= month * 100 + first_day, name).otherwise(season)
-    return season
+def season_name(day: str) -> Column:
+    """The season in which the named date column lies."""
+    latest_first = " ".join(
+        f"WHEN month({day}) * 100 + day({day}) >= {month * 100 + first_day} THEN '{name}'"
+        for name, (month, first_day) in reversed(SEASON_STARTS.items())
+    )
+    return F.expr(f"CASE {latest_first} WHEN {day} IS NOT NULL THEN 'winter' END")
 
 
 def week_in_month(day: Column) -> Column:

@@ -13,14 +13,14 @@ ISO_DAY = r"\A(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 PLAIN_NUMBER = r"\A[+-]?[0-9]{1,15}(?:\.[0-9]+)?\z"
 
 
-def is_missing(text: Column) -> Column:
-    """True for null and for the markers that stand for it; never null itself."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+def is_missing(name: str) -> Column:
+    """True where the named column is null or holds a marker for it; never null itself."""
+    return F.expr(f"{name} IS NULL OR {name} IN {MISSING_MARKERS}")
 
 
-def missing_to_null(text: Column) -> Column:
-    """The text, or null where it only marks a missing value."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def missing_to_null(text: str) -> Column:
+    """The value of a column or SQL expression, or null where it only marks a missing value."""
+    return F.expr(f"CASE WHEN {text} NOT IN {MISSING_MARKERS} THEN {text} END")
 
 
 def parse_day(text: Column) -> Column:

@@ -57,7 +57,7 @@ class Booster:
         """Add the prediction as column `name`. A model without parts predicts for no row."""
         if not self.parts:
             return rows.limit(0).withColumn(name, F.lit(None).cast("double"))
-        return self.with_score(rows).select(*rows.columns, self.from_score(F.col("_score")).alias(name))
+        return self.with_score(rows).withColumn(name, self.from_score(F.col("_score"))).drop(VECTOR, "_score")
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the features as the vector that the parts read. Codes count as plain numbers."""
@@ -69,8 +69,8 @@ class Booster:
         scored = self.with_vector(rows)
         for part in self.parts:
             scored = part.transform(scored)
-        score = sum_across(F.col(part.getPredictionCol()) for part in self.parts)
-        return scored.select(*rows.columns, VECTOR, score.alias("_score"))
+        outputs = [part.getPredictionCol() for part in self.parts]
+        return scored.withColumn("_score", sum_across(map(F.col, outputs))).drop(*outputs)
 
     def from_score(self, score: Column) -> Column:
         """Turn a score into a prediction. Under Tweedie loss the score is its logarithm."""
@@ -85,7 +85,7 @@ def fit(rows: DataFrame, features: Sequence[str], label: str, settings: TreeSett
     if settings.objective not in (SQUARED, TWEEDIE):
         raise ValueError(f"Unknown objective {settings.objective!r}; use {SQUARED!r} or {TWEEDIE!r}.")
     tweedie = settings.objective == TWEEDIE
-    examples = rows.select(*features, F.col(label).cast("double").alias("_label"))
+    examples = rows.withColumn("_label", F.col(label).cast("double"))
     if tweedie:
         examples = examples.where(F.col("_label") >= 0)
     count, mean = examples.agg(F.count("*"), F.avg("_label")).first()

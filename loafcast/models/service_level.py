@@ -32,7 +32,7 @@ class CoverModel:
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the estimated quantile as column `name`."""
         cover = F.col("centre") + F.lit(self.margin).cast("double") * F.col("spread")
-        return _with_estimates(rows, self.centre, self.spread).select(*rows.columns, cover.alias(name))
+        return _with_estimates(rows, self.centre, self.spread).withColumn(name, cover).drop("centre", "spread")
 
 
 def _with_estimates(rows: DataFrame, centre: boosting.Booster, spread: boosting.Booster) -> DataFrame:

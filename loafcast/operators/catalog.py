@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loafcast.functions.text import is_missing, missing_to_null
-from loafcast.settings import BREAD, SalesRules
+from loafcast.settings import BREAD, DELIVERY, RETURN, SalesRules
 
 DESCRIPTION = ["product_name", "category_description"]
 
 
 def _coded(catalog: DataFrame) -> DataFrame:
-    return catalog.withColumnRenamed("procut_code", "product_id").where(~is_missing(F.col("product_id")))
+    return catalog.withColumnRenamed("procut_code", "product_id").where(~is_missing("product_id"))
 
 
 def _one_per_key(records: DataFrame, *keys: str) -> DataFrame:
@@ -21,8 +21,8 @@ def _one_per_key(records: DataFrame, *keys: str) -> DataFrame:
         .agg(F.min(version).alias("lowest"), F.max(version).alias("highest"))
         .select(
             *keys,
-            *[missing_to_null(F.col("lowest")[name]).alias(name) for name in DESCRIPTION],
-            (F.col("lowest") != F.col("highest")).alias("conflicting"),
+            *[missing_to_null(f"lowest.{name}").alias(name) for name in DESCRIPTION],
+            F.expr("lowest <> highest AS conflicting"),
         )
     )
 
@@ -45,7 +45,7 @@ def judge_products(catalog: DataFrame, rules: SalesRules = BREAD) -> DataFrame:
 
 def usable_products(catalog: DataFrame, rules: SalesRules = BREAD) -> DataFrame:
     """The products that are forecast, once each, with name and category."""
-    return judge_products(catalog, rules).where(F.col("status") == "usable").drop("status")
+    return judge_products(catalog, rules).where("status = 'usable'").drop("status")
 
 
 def conflicting_versions(catalog: DataFrame) -> DataFrame:
@@ -63,9 +63,9 @@ def check_codes(catalog: DataFrame, lines: DataFrame, rules: SalesRules = BREAD)
         .join(judge_products(catalog, rules), "product_id")
     )
     booked = (
-        lines.where(~is_missing(F.col("product_id")))
+        lines.where(~is_missing("product_id"))
         .groupBy("product_id")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in ("delivery", "return")])
+        .agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in (DELIVERY, RETURN)])
     )
     counts = ["catalog_rows", "versions", "delivery_lines", "return_lines"]
     return (

@@ -19,7 +19,7 @@ ID_DIMENSIONS = {"point": ("delivery_point_id", "point_code"), "product": ("prod
 def labels_of(sales: DataFrame) -> DataFrame:
     """The distinct shops, products and seasons of the daily sales."""
     labels = {dimension: F.col(label) for dimension, (label, _) in ID_DIMENSIONS.items()}
-    labels["season"] = season_name(F.col("date"))
+    labels["season"] = season_name("date")
     entries = [F.struct(F.lit(name).alias("dimension"), label.alias("label")) for name, label in labels.items()]
     return sales.select(F.inline(F.array(*entries))).distinct()
 
@@ -43,7 +43,7 @@ def new_entries(dictionaries: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _entries(dictionaries: DataFrame, dimension: str) -> DataFrame:
-    return dictionaries.where(F.col("dimension") == dimension).select("label", "code")
+    return dictionaries.where(f"dimension = '{dimension}'").select("label", "code")
 
 
 def encode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def decode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
     return rows
 
 
-def season_code(dictionaries: DataFrame, day: Column) -> Column:
-    """The code of the day's season. A season without an entry gets the next free code."""
+def season_code(dictionaries: DataFrame, day: str) -> Column:
+    """The code of the season of column `day`. A season without an entry gets the next free code."""
     codes = dict(_entries(dictionaries, "season").collect())
     season, code = season_name(day), F.lit(len(codes))
     for label, known in codes.items():

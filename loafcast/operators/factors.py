@@ -5,10 +5,11 @@ series' pieces and its delivery days per weekday, so every sweep runs on one row
 the seven weekday factors ever leave the executors.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from loafcast.functions.numbers import sum_across
 from loafcast.operators.joins import lookup
 from loafcast.session import materialize, small_frame
 from loafcast.settings import SERIES
@@ -31,29 +32,31 @@ def _series_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_days() -> list[Column]:
-    """Aggregates: the delivery days on each weekday, each counted with its row's `factor`."""
-    return [F.expr(f"sum(days_{day} * factor) AS days_{day}") for day in WEEKDAYS]
+def _days_weighted_by(factor: str) -> list[Column]:
+    """Aggregates: the delivery days on each weekday, each counted with its row's factor."""
+    return [F.expr(f"sum(days_{day} * {factor}) AS days_{day}") for day in WEEKDAYS]
 
 
-def _refit(series: DataFrame, key: str, weekday_factors: dict[int, float]) -> DataFrame:
-    """New factors per `key`, from series that carry the other id's current `factor`."""
-    expected = sum_across(F.col(f"days_{day}") * factor for day, factor in weekday_factors.items())
-    return (
-        series.groupBy(key)
-        .agg(F.sum("delivery_days").alias("delivery_days"), F.sum("sold").alias("sold"), *_weighted_days())
-        .withColumn("factor", F.col("sold") / expected)
-    )
+def _with_point_factor(series: DataFrame, weekday_factors: Mapping[int, float]) -> DataFrame:
+    """Add each shop's new factor. A shop has one row per product, so the catalog bounds the window."""
+    shop = Window.partitionBy("delivery_point_id")
+    week = F.expr(" + ".join(f"days_{day} * {factor!r}D" for day, factor in weekday_factors.items()))
+    expected = F.sum(week * F.col("product_factor")).over(shop)
+    return series.withColumns({"week": week, "point_factor": F.sum("sold").over(shop) / expected})
 
 
-def _with_factor(series: DataFrame, factors: DataFrame, key: str) -> DataFrame:
-    return lookup(series, factors.select(key, "factor"), [key], spread_by=SERIES)
+def _product_factors(series: DataFrame) -> DataFrame:
+    return series.groupBy("product_id").agg(
+        F.expr("sum(delivery_days) AS delivery_days"),
+        F.expr("sum(sold) / sum(week * point_factor) AS product_factor"),
+        *_days_weighted_by("point_factor"),
+    )
 
 
 def demand_factors(sales: DataFrame, sweeps: int) -> DataFrame:
     """The factor of every shop, product and weekday, fitted to the days with positive sales.
 
-    All factors start at 1. Each sweep updates shops, then products, then weekdays.
+    All factors start at 1. Each sweep updates shops, then products, then weekdays, in one query.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed.")
@@ -63,22 +66,20 @@ def demand_factors(sales: DataFrame, sweeps: int) -> DataFrame:
     if not week:
         return small_frame(sales.sparkSession, [], FACTORS_SCHEMA)
 
-    weekday_factors = dict.fromkeys(week, 1.0)
-    with_product_factor = series.withColumn("factor", F.lit(1.0))
+    weekday_factors, current = dict.fromkeys(week, 1.0), series.withColumn("product_factor", F.lit(1.0))
     for _ in range(sweeps):
-        points = _refit(with_product_factor, "delivery_point_id", weekday_factors)
-        with_point_factor = _with_factor(series, points, "delivery_point_id")
-        products = materialize(_refit(with_point_factor, "product_id", weekday_factors))
-        with_product_factor = _with_factor(series, products, "product_id")
-        expected = products.agg(*_weighted_days()).first()
-        weekday_factors = {day: sold / expected[day] for day, (_, sold) in week.items()}
+        rated, expected = _with_point_factor(current, weekday_factors), Observation()
+        products = materialize(_product_factors(rated).observe(expected, *_days_weighted_by("product_factor")))
+        weekday_factors = {day: sold / expected.get[f"days_{day}"] for day, (_, sold) in week.items()}
+        current = lookup(series, products.select("product_id", "product_factor"), ["product_id"], spread_by=SERIES)
 
+    points = rated.groupBy("delivery_point_id").agg(F.sum("delivery_days"), F.max("point_factor"))
     weekdays = [
         {"dimension": "weekday", "label": str(day), "delivery_days": days, "factor": weekday_factors[day]}
         for day, (days, _) in week.items()
     ]
     return (
         small_frame(sales.sparkSession, weekdays, FACTORS_SCHEMA)
-        .union(points.select(F.lit("point"), "delivery_point_id", "delivery_days", "factor"))
-        .union(products.select(F.lit("product"), "product_id", "delivery_days", "factor"))
+        .union(points.select(F.lit("point"), "*"))
+        .union(products.select(F.lit("product"), "product_id", "delivery_days", "product_factor"))
     )

@@ -120,7 +120,7 @@ def with_date_parts(rows: DataFrame, calendar: DataFrame, day: str) -> DataFrame
 
 def with_calendar(rows: DataFrame, dictionaries: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
     """Add the six calendar features of column `day`."""
-    return with_date_parts(rows, calendar, day).withColumn("season", season_code(dictionaries, F.col(day)))
+    return with_date_parts(rows, calendar, day).withColumn("season", season_code(dictionaries, day))
 
 
 def base_features(sales: DataFrame, dictionaries: DataFrame, calendar: DataFrame | None = None) -> DataFrame:

@@ -67,4 +67,4 @@ def with_holiday_flag(rows: DataFrame, calendar: DataFrame, day: str, name: str)
 def with_open_date(rows: DataFrame, calendar: DataFrame, day: str, name: str) -> DataFrame:
     """Add column `name`: the first date from column `day` on that is not a holiday."""
     moves = calendar.select(F.col("date").alias(day), F.col("next_open_date").alias(name))
-    return rows.join(F.broadcast(moves), day, "left").select(*rows.columns, F.coalesce(name, day).alias(name))
+    return rows.join(F.broadcast(moves), day, "left").withColumn(name, F.coalesce(name, day))

@@ -19,7 +19,7 @@ from loafcast.settings import LINE_FIELDS, RUN_HOUR
 
 def quantity_of(kind: str) -> Column:
     """The quantity of lines of one kind; null on other lines."""
-    return F.when(F.col("kind") == kind, F.col("quantity"))
+    return F.expr(f"CASE WHEN kind = '{kind}' THEN quantity END")
 
 
 def seen_by_run_after(day: Column) -> Column:
@@ -28,7 +28,7 @@ def seen_by_run_after(day: Column) -> Column:
 
 
 def _lacks_field() -> Column:
-    texts = [is_missing(F.col(name)) for name in LINE_FIELDS if name != "quantity"]
+    texts = [is_missing(name) for name in LINE_FIELDS if name != "quantity"]
     return reduce(or_, texts, finite_or_null(F.col("quantity")).isNull())
 
 

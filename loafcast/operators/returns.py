@@ -53,7 +53,10 @@ def return_rate_rollup(sales: DataFrame) -> DataFrame:
 
 
 def daily_surplus(sales: DataFrame) -> DataFrame:
-    """Delivered and sold pieces per date, their difference, and its mean over all dates."""
+    """Delivered and sold pieces per date, their difference, and its mean over all dates.
+
+    The window over everything sees just one row per calendar day.
+    """
     return (
         sales.groupBy("date")
         .agg(F.count("*").alias("series_count"), *_delivered_and_sold())

@@ -49,7 +49,7 @@ def catalog_records(files: DataFrame) -> DataFrame:
     """One row per record of the usable files: the file, its arrival, and the three needed fields."""
     places = [F.array_position("header", header).cast("int").alias(name) for header, name in NEEDED_COLUMNS.items()]
     records = F.posexplode(F.regexp_extract_all("file_text", F.lit(_RECORD), 0)).alias("record_no", "record")
-    values = [missing_to_null(F.try_element_at("fields", name)).alias(name) for name in NEEDED_COLUMNS.values()]
+    values = [missing_to_null(f"try_element_at(fields, {name})").alias(name) for name in NEEDED_COLUMNS.values()]
     return (
         _with_header(files)
         .where(F.size("missing_columns") == 0)

@@ -9,14 +9,15 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The inputs are tiny, so compiling would take longer than running. The zone is not UTC on
-    # purpose: no result may depend on it.
+    # The inputs are tiny, so the JVM's optimising compiler would cost more than it saves. The zone
+    # is not UTC on purpose: no result may depend on it.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Europe/Belgrade")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")

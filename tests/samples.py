@@ -64,7 +64,8 @@ class Arrivals:
     """A copy of a data folder in which some tables arrive in random parts, one file at a time."""
 
     def __init__(self, source: str, folder: Path, arriving: Sequence[str], parts: int):
-        self.folder = write_tables(folder, **{name: read_table(source, name) for name in SCHEMAS if name not in arriving})
+        present = {name: read_table(source, name) for name in SCHEMAS if name not in arriving}
+        self.folder = write_tables(folder, **present)
         self._pending = [{} for _ in range(parts)]
         for name in arriving:
             table = read_table(source, name)

@@ -25,7 +25,7 @@ def rows(spark):
     level = F.col("id") % 4
     label = F.pow(3.0, level) * (F.floor(F.col("id") / 4) % 101) / 50
     unrelated = F.floor(F.col("id") / 404)
-    return materialize(spark.range(2020).select("id", level.alias("level"), unrelated.alias("unrelated"), label.alias("y")))
+    return materialize(spark.range(2020).withColumns({"level": level, "unrelated": unrelated, "y": label}))
 
 
 @pytest.fixture(scope="module")

@@ -89,6 +89,7 @@ def test_updates_apply_in_order_of_arrival_however_they_are_fed(spark, dirty_dir
 
     data, output = tmp_path / "data", tmp_path / "output"
     upsert_catalog(spark, samples.write_tables(data, product_catalog=exported, catalog_files=files[-1:]), output)
-    assert_same_rows(upsert_catalog(spark, samples.write_tables(data, catalog_files=files[:-1]), output), expected.values())
-    assert_same_rows(upsert_catalog(spark, str(data), output), expected.values())
+    samples.write_tables(data, catalog_files=files[:-1])
+    for _ in range(2):
+        assert_same_rows(upsert_catalog(spark, str(data), output), expected.values())
     assert {row.reason for row in stored(spark, output, "ignored_records").collect()} == {"missing_code", "conflicting"}

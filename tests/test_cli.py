@@ -17,7 +17,8 @@ def test_every_job_is_a_command():
 
 def test_options_get_the_types_of_the_parameters():
     parser = cli.build_parser()
-    run = parser.parse_args("forecast_end_to_end data --now 2022-01-02T06:00 --candidates 1 2 --no-causal --folds row".split())
+    options = "--now 2022-01-02T06:00 --candidates 1 2 --no-causal --folds row"
+    run = parser.parse_args(["forecast_end_to_end", "data", *options.split()])
     assert (run.now, run.candidates, run.causal, run.folds) == (datetime(2022, 1, 2, 6), [1, 2], False, FoldOrder.ROW)
 
     trees = '{"max_depth": 3, "num_leaves": 8, "learning_rate": 0.1, "n_estimators": 5}'

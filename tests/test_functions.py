@@ -36,7 +36,8 @@ def test_only_plain_numbers_are_quantities(spark):
 
 def test_missing_markers_match_exactly(spark):
     kept = {marker: marker for marker in ("na", "NA ", "Null", "0")}
-    assert_maps(spark, text.missing_to_null, "string", {**dict.fromkeys(text.MISSING_MARKERS), **kept})
+    cases = {**dict.fromkeys(["", "NA", "N/A", "NULL", "null", "NaN", None]), **kept}
+    assert_maps(spark, lambda _: text.missing_to_null("value"), "string", cases)
 
 
 def test_halves_go_to_even_and_zero_has_no_sign(spark):
@@ -58,7 +59,7 @@ def test_deviation_is_exact_for_equal_and_for_large_values(spark):
 
 def test_seasons_change_on_their_first_days(spark):
     days = [(1, 1), (3, 19), (3, 20), (6, 20), (6, 21), (9, 22), (9, 23), (12, 20), (12, 21)]
-    seasons = evaluate(spark, dates.season_name, "date", [date(2021, *day) for day in days])
+    seasons = evaluate(spark, lambda _: dates.season_name("value"), "date", [date(2021, *day) for day in days])
     assert seasons == ["winter", "winter", "spring", "spring", "summer", "summer", "autumn", "autumn", "winter"]
 
 

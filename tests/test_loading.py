@@ -55,8 +55,9 @@ def test_text_files_give_the_same_sales_as_tables(spark, dirty_dir, tmp_path):
     for name, delimiter in (("deliveries", "|"), ("product_returns", "|"), ("product_catalog", ",")):
         table = samples.read_table(dirty_dir, name)
         header = [table.column_names] if name == "product_catalog" else []
+        records = [list(row.values())[:5] for row in table.to_pylist()]
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
-            csv.writer(file, delimiter=delimiter).writerows(header + [list(row.values())[:5] for row in table.to_pylist()])
+            csv.writer(file, delimiter=delimiter).writerows(header + records)
     result = loading.daily_sales_from_files(spark, str(tmp_path), "deliveries", "product_returns", "product_catalog")
     assert_matches_definition(result, "prepare_daily_sales", dirty_dir)
 

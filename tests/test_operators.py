@@ -86,8 +86,8 @@ def test_decoding_undoes_encoding(panel):
 def test_an_unseen_season_gets_the_next_free_code(spark):
     entries = [("season", "spring", 0), ("season", "winter", 1), ("point", "summer", 0)]
     dictionaries = rows_frame(spark, entries, "dimension string, label string, code int")
-    codes = [season_code(dictionaries, F.lit(date(2021, month, 1))) for month in (4, 1, 7)]
-    assert tuple(spark.range(1).select(*codes).first()) == (0, 1, 2)
+    days = rows_frame(spark, [(date(2021, month, 1),) for month in (4, 1, 7)], "day date")
+    assert [code for (code,) in days.select(season_code(dictionaries, "day")).collect()] == [0, 1, 2]
 
 
 @pytest.mark.parametrize("target", features.TARGETS, ids=lambda target: target.name)
