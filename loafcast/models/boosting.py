@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loafcast.functions.numbers import sum_across
 from loafcast.models.grid import QUICK, SQUARED, TWEEDIE, TreeSettings
+from loafcast.session import cached
 
 TWEEDIE_POWER = 1.5
 
@@ -57,7 +58,8 @@ class Booster:
         """Add the prediction as column `name`. A model without parts predicts for no row."""
         if not self.parts:
             return rows.limit(0).withColumn(name, F.lit(None).cast("double"))
-        return self.with_score(rows).withColumn(name, self.from_score(F.col("_score"))).drop(VECTOR, "_score")
+        scored = self.with_score(self.with_vector(rows))
+        return scored.withColumn(name, self.from_score(F.col("_score"))).drop(VECTOR, "_score")
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the features as the vector that the parts read. Codes count as plain numbers."""
@@ -65,12 +67,11 @@ class Booster:
         return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
 
     def with_score(self, rows: DataFrame) -> DataFrame:
-        """Add the vector and `_score`, the parts' summed output."""
-        scored = self.with_vector(rows)
+        """Add `_score`, the parts' summed output, to rows that have the vector."""
         for part in self.parts:
-            scored = part.transform(scored)
+            rows = part.transform(rows)
         outputs = [part.getPredictionCol() for part in self.parts]
-        return scored.withColumn("_score", sum_across(map(F.col, outputs))).drop(*outputs)
+        return rows.withColumn("_score", sum_across(map(F.col, outputs))).drop(*outputs)
 
     def from_score(self, score: Column) -> Column:
         """Turn a score into a prediction. Under Tweedie loss the score is its logarithm."""
@@ -78,25 +79,25 @@ class Booster:
 
 
 def fit(rows: DataFrame, features: Sequence[str], label: str, settings: TreeSettings = QUICK) -> Booster:
-    """Fit one model on all rows, which are read several times and so should be a stored table.
+    """Fit one model on all rows. Tweedie loss is undefined for negative labels, and leaves those rows out.
 
-    Tweedie loss is undefined for negative labels; it leaves those rows out.
+    Pass a stored table: the rows' plan is sent to the executors again with every tree level.
     """
     if settings.objective not in (SQUARED, TWEEDIE):
         raise ValueError(f"Unknown objective {settings.objective!r}; use {SQUARED!r} or {TWEEDIE!r}.")
     tweedie = settings.objective == TWEEDIE
-    examples = rows.withColumn("_label", F.col(label).cast("double"))
+    labelled = rows.withColumn("_label", F.col(label).cast("double"))
     if tweedie:
-        examples = examples.where(F.col("_label") >= 0)
-    count, mean = examples.agg(F.count("*"), F.avg("_label")).first()
+        labelled = labelled.where(F.col("_label") >= 0)
+    count, mean = labelled.agg(F.count("*"), F.avg("_label")).first()
     model = Booster(tuple(features), settings, (), count, mean)
     if count == 0 or (tweedie and mean == 0):
         return model
-    examples = examples.coalesce(math.ceil(count / MIN_ROWS_PER_TASK))
-    if tweedie:
-        return _fit_tweedie(model, examples)
-    part = _regressor(model, settings.n_estimators, "_label").fit(model.with_vector(examples))
-    return replace(model, parts=(part,))
+    with cached(model.with_vector(labelled).select(VECTOR, "_label")) as vectors:
+        examples = vectors.coalesce(math.ceil(count / MIN_ROWS_PER_TASK))
+        if tweedie:
+            return _fit_tweedie(model, examples)
+        return replace(model, parts=(_regressor(model, settings.n_estimators, "_label").fit(examples),))
 
 
 def _regressor(model: Booster, trees: int, label: str) -> GBTRegressor:
@@ -128,7 +129,7 @@ def _fit_tweedie(model: Booster, examples: DataFrame) -> Booster:
     curvature = (2 - TWEEDIE_POWER) * fitted_term + (TWEEDIE_POWER - 1) * label_term
     step = (label_term - fitted_term) / curvature
 
-    scored, goal = model.with_vector(examples).withColumn("_score", F.lit(start)), step + start
+    scored, goal = examples.withColumn("_score", F.lit(start)), step + start
     grown = sorted({0, *(math.ceil(share * model.settings.n_estimators) for share in NEWTON_SCHEDULE)})
     for before, after in pairwise(grown):
         problem = scored.withColumns({"_goal": goal, "_weight": curvature})

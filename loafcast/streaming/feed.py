@@ -48,7 +48,7 @@ def stream_forecast_refresh(
 
     Without `models_dir`, the first call fits and saves models on the history alone. Every batch
     rescores all series, since it may move `as_of`, and codes all new labels afresh, so that their
-    codes do not depend on the order in which they came.
+    codes do not depend on the order in which they came. Only forecasts that changed are written.
     """
     history, folder = History(spark, data_dir, rules), work_folder(spark, output_dir)
     sales, saved = SalesStore(history, folder), ModelStore(spark, models_dir or f"{folder}/models")
@@ -66,7 +66,7 @@ def stream_forecast_refresh(
     def apply(lines: DataFrame, tag: str) -> None:
         if not forecast.holds(tag):
             sales.merge(lines)
-            forecast.upsert(scores(), tag)
+            forecast.upsert(scores().subtract(forecast.read()) if forecast.exists() else scores(), tag)
 
     feed = stream_input(spark, data_dir, "movement_feed", files_per_batch)
     catch_up(feed, f"{forecast.path}_checkpoint", apply)
