@@ -1,10 +1,10 @@
 """The holiday calendar, and moving dates past it.
 
 A calendar has at most one row for each day of two centuries, whatever the rules and however large
-the sales tables. So it is sorted in one task and always broadcast.
+the sales tables. So it is always broadcast.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loafcast.functions.dates import SUNDAY, orthodox_easter
@@ -32,13 +32,16 @@ def _ruled_days(rules: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_open_date(days: DataFrame) -> DataFrame:
-    """Add the first later date that is not among the days."""
-    latest_first = Window.orderBy(F.desc("date"))
-    tomorrow = F.date_add("date", 1)
-    reopening = F.when(~F.lag("date").over(latest_first).eqNullSafe(tomorrow), tomorrow)
-    marked = days.withColumn("next_open_date", reopening)
-    return marked.withColumn("next_open_date", F.min("next_open_date").over(latest_first))
+def _closures(days: DataFrame, *extras: Column) -> DataFrame:
+    """Gather consecutive holidays into one row each, with their `days` and the `next_open_date`.
+
+    A session of 36 hours reaches into the next day but not the one after, and so ends on an open day.
+    """
+    return (
+        days.groupBy(F.session_window(F.col("date").cast("timestamp_ntz"), "36 hours"))
+        .agg(F.collect_list(F.struct("date", "holiday_name")).alias("days"), *extras)
+        .withColumn("next_open_date", F.col("session_window.end").cast("date"))
+    )
 
 
 def holiday_calendar(rules: DataFrame) -> DataFrame:
@@ -47,15 +50,10 @@ def holiday_calendar(rules: DataFrame) -> DataFrame:
     A rule names a fixed day or an offset from Orthodox Easter. An observed holiday on a Sunday
     also frees the first later day that no rule gives; that day has no name. Weekends are open.
     """
-    ruled = _with_next_open_date(_ruled_days(rules))
-    run = Window.partitionBy("next_open_date")
-    frees_tomorrow = F.bool_or("carries_over").over(run) & (F.datediff("next_open_date", "date") == 1)
-    holiday = F.struct("date", "holiday_name")
+    ruled = _closures(_ruled_days(rules), F.bool_or("carries_over").alias("extended"))
     freed = F.struct(F.col("next_open_date").alias("date"), F.lit(None).cast("string").alias("holiday_name"))
-    closed = ruled.withColumn("frees_tomorrow", frees_tomorrow).select(
-        F.inline(F.when(F.col("frees_tomorrow"), F.array(holiday, freed)).otherwise(F.array(holiday)))
-    )
-    return _with_next_open_date(closed)
+    closed = ruled.select(F.inline(F.when(F.col("extended"), F.array_append("days", freed)).otherwise(F.col("days"))))
+    return _closures(closed).select(F.inline("days"), "next_open_date")
 
 
 def with_holiday_flag(rows: DataFrame, calendar: DataFrame, day: str, name: str) -> DataFrame:

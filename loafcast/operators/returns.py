@@ -53,16 +53,13 @@ def return_rate_rollup(sales: DataFrame) -> DataFrame:
 
 
 def daily_surplus(sales: DataFrame) -> DataFrame:
-    """Delivered and sold pieces per date, their difference, and its mean over all dates.
-
-    The window over everything sees just one row per calendar day.
-    """
-    return (
+    """Delivered and sold pieces per date, their difference, and its mean over all dates."""
+    days = materialize(
         sales.groupBy("date")
         .agg(F.count("*").alias("series_count"), *_delivered_and_sold())
         .withColumn("surplus", F.col("delivered") - F.col("sold"))
-        .withColumn("mean_daily_surplus", F.avg("surplus").over(Window.partitionBy()))
     )
+    return days.withColumn("mean_daily_surplus", days.agg(F.avg("surplus")).scalar())
 
 
 def unmatched_returns(lines: DataFrame) -> DataFrame:

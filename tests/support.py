@@ -1,8 +1,9 @@
 """Helpers for comparing results, running the SQL definitions, and stopping jobs halfway."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -39,6 +40,13 @@ def frame(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def rows_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few tuples."""
     names = StructType.fromDDL(schema).names

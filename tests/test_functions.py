@@ -116,6 +116,11 @@ def test_dates_move_past_runs_of_holidays_but_not_past_weekends(spark):
     assert_same_rows(with_open_date(days, calendar, "day", "open"), moves.items())
 
 
+def test_rules_without_a_date_give_no_holidays(spark):
+    rules = rows_frame(spark, [(1, "No date", None, None, None, True)], SCHEMAS["holiday_rules"])
+    assert holiday_calendar(rules).collect() == []
+
+
 def test_a_search_is_due_after_seven_full_days(spark):
     settings = (3, 10, 0.3, 50, 1.0, "regression")
     store = rows_frame(spark, [("gap", datetime(2021, 3, 25, 7), *settings)], SCHEMAS["stored_parameters"])

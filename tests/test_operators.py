@@ -19,7 +19,7 @@ from loafcast.panel import Panel
 from loafcast.plans.demand import demand_factors
 from loafcast.settings import SERIES
 from tests.samples import AWKWARD_IDS, days_from
-from tests.support import assert_same_rows, defined, rows_frame
+from tests.support import assert_same_rows, defined, plan_of, rows_frame
 
 START = date(2021, 1, 1)
 
@@ -30,7 +30,7 @@ def panel(spark, dirty_dir):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_dimension_over_the_limit_is_salted_and_gives_the_same_rows(spark, monkeypatch, capsys, how):
+def test_a_dimension_over_the_limit_is_salted_and_gives_the_same_rows(spark, monkeypatch, how):
     facts = spark.range(600).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 11).otherwise(0).alias("key"))
     dimension = spark.range(8).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     broadcast = joins.lookup(facts, dimension, ["key"], how)
@@ -38,8 +38,7 @@ def test_a_dimension_over_the_limit_is_salted_and_gives_the_same_rows(spark, mon
     salted = joins.lookup(facts, dimension, ["key"], how)
 
     assert_same_rows(salted, broadcast)
-    salted.explain()
-    assert "_salt" in capsys.readouterr().out
+    assert "_salt" in plan_of(salted) and "_salt" not in plan_of(broadcast)
 
 
 def test_nearest_days_equal_a_search_through_all_days(spark):
@@ -60,7 +59,7 @@ def test_nearest_days_equal_a_search_through_all_days(spark):
     )
 
 
-def test_running_totals_continue_across_slices(spark):
+def test_running_totals_continue_across_slices(spark, as_if_large):
     rows = spark.range(0, 900, 1, 5).select((F.col("id") > 10).alias("group"), "id", (F.col("id") % 4).alias("weight"))
     expected = []
     for ids in (range(11), range(11, 900)):
