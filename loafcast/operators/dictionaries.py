@@ -18,10 +18,9 @@ ID_DIMENSIONS = {"point": ("delivery_point_id", "point_code"), "product": ("prod
 
 def labels_of(sales: DataFrame) -> DataFrame:
     """The distinct shops, products and seasons of the daily sales."""
-    labels = {dimension: F.col(label) for dimension, (label, _) in ID_DIMENSIONS.items()}
-    labels["season"] = season_name("date")
-    entries = [F.struct(F.lit(name).alias("dimension"), label.alias("label")) for name, label in labels.items()]
-    return sales.select(F.inline(F.array(*entries))).distinct()
+    ids = [F.col(label).alias(dimension) for dimension, (label, _) in ID_DIMENSIONS.items()]
+    combinations = sales.select(*ids, season_name("date").alias("season")).distinct()
+    return combinations.unpivot([], combinations.columns, *DICTIONARY_KEY).distinct()
 
 
 def _numbered(labels: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Per-series summaries that can take in more delivery days, in any order.
 
 Each `fold_*` function takes the stored summaries of some series and new rows of `delivered_days`
-for the same series, and returns their new summaries.
+for the same series, and returns their new summaries. Both are already summed per day, so a single
+shuffle by series is safe and serves all steps.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -39,6 +40,7 @@ def fold_recent_days(stored: DataFrame, days: DataFrame) -> DataFrame:
     return (
         days.select(*SERIES_DAY, "delivered")
         .union(held)
+        .repartition(*SERIES)
         .groupBy(*SERIES_DAY)
         .agg(F.sum("delivered").alias("delivered"))
         .withColumn("age", F.row_number().over(newest_first()))
@@ -85,6 +87,7 @@ def fold_known_dates(stored: DataFrame, days: DataFrame, needed: int) -> DataFra
     return (
         days.select(*SERIES, "known_at", "date")
         .union(stored.select(*SERIES, F.inline("earliest")))
+        .repartition(*SERIES)
         .groupBy(*SERIES_DAY)
         .agg(F.min("known_at").alias("known_at"))
         .withColumn("place", F.row_number().over(first_known))
