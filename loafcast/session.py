@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loafcast.sources import filesystem
+
 _CHECKPOINT_SETUP = threading.Lock()
+_SCRATCH_IN_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
@@ -63,12 +67,50 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch Parquet table in the shared folder.
 
     Unlike a checkpoint, the result can be read column by column and has a known size, which
-    later joins use to decide on a broadcast.
+    later joins use to decide on a broadcast. It lasts until the enclosing `scratch_scope` ends.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, _new_scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, delete the scratch tables that `materialize` made in it, and nothing else."""
+    made: list[str] = []
+    token = _SCRATCH_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_IN_SCOPE.reset(token)
+        for folder in made:
+            filesystem.delete(spark, folder)
+
+
+def releases_scratch(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result and delete the scratch tables that led to it.
+
+    The function's first argument is the session or a DataFrame.
+    """
+
+    @wraps(build)
+    def run(first: SparkSession | DataFrame, *args: Any, **options: Any) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        folder = _new_scratch_folder(spark)
+        with scratch_scope(spark):
+            return _stored_at(build(first, *args, **options), folder)
+
+    return run
+
+
+def _new_scratch_folder(spark: SparkSession) -> str:
+    folder = work_folder(spark)
+    if (made := _SCRATCH_IN_SCOPE.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _stored_at(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -90,7 +132,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
 
 

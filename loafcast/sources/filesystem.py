@@ -1,4 +1,4 @@
-"""Looking at folders on whichever file system Spark is set up for: local, HDFS or object store."""
+"""Folders on whichever file system Spark is set up for: local, HDFS or object store."""
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +27,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     entries = system.listStatus(location)
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+
+
+def delete(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds. This is only for scratch folders that the running job named itself."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
