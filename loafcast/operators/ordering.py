@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loafcast.session import checkpoint
+from loafcast.session import materialize
 from loafcast.settings import SERIES
 
 
@@ -31,11 +31,11 @@ def with_running_total(
 
     With a weight of 1 this numbers each group's rows from 0. A plain window would sort a whole
     group in one task. Here the rows are cut into ordered slices, each slice is summed on its own,
-    and only the slices' totals meet. The slices are checkpointed because their bounds come from a
+    and only the slices' totals meet. The slices are stored because their bounds come from a
     sample, and both passes must see the same ones.
     """
     ranged = rows.withColumn("_weight", weight).repartitionByRange(*within, *order)
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_key = [*within, "_slice"]
 
     group = Window.partitionBy(*within)

@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial, wraps
 from typing import Any
@@ -18,8 +18,11 @@ from pyspark.sql.types import StructType
 
 from loafcast.sources import filesystem
 
-_CHECKPOINT_SETUP = threading.Lock()
-_SCRATCH_IN_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
+MAX_SIDE_BY_SIDE = 16
+
+_SESSION_SETUP = threading.Lock()
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
@@ -41,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on one machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _CHECKPOINT_SETUP:
+    with _SESSION_SETUP:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
             if context.master.partition("[")[0] != "local":
@@ -57,10 +60,16 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark).rstrip('/')}/loafcast/{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them, partitioned as they are, in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting this value while the block runs."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,16 +81,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_at(rows, _new_scratch_folder(rows.sparkSession))
 
 
+def keep_partitioned(rows: DataFrame) -> DataFrame:
+    """Cache the rows until the enclosing `scratch_scope` ends, so that later steps reuse their partitioning.
+
+    Without a scope nothing would ever drop the cache, so the rows are then stored instead.
+    """
+    if (scope := _SCOPE.get()) is None:
+        return materialize(rows)
+    with _SESSION_SETUP, setting(rows.sparkSession, _ADAPT_CACHED_PLANS, "true"):
+        return scope.enter_context(cached(rows))
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, delete the scratch tables that `materialize` made in it, and nothing else."""
-    made: list[str] = []
-    token = _SCRATCH_IN_SCOPE.set(made)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, drop the scratch tables and caches that were made in it, and nothing else.
+
+    It also decorates a job whose result does not read scratch, such as a table of the job's own.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
+
+
+@contextmanager
+def latest_copy(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a loop a `materialize` of which each result takes the place of the one before."""
+    folders: list[str] = []
+
+    def renew(rows: DataFrame) -> DataFrame:
+        folders.append(work_folder(spark))
+        stored = _stored_at(rows, folders[-1])
+        if len(folders) > 1:
+            filesystem.delete(spark, folders.pop(0))
+        return stored
+
+    try:
+        yield renew
     finally:
-        _SCRATCH_IN_SCOPE.reset(token)
-        for folder in made:
+        for folder in folders:
             filesystem.delete(spark, folder)
 
 
@@ -95,7 +132,7 @@ def releases_scratch(build: Callable[..., DataFrame]) -> Callable[..., DataFrame
     def run(first: SparkSession | DataFrame, *args: Any, **options: Any) -> DataFrame:
         spark = first.sparkSession if isinstance(first, DataFrame) else first
         folder = _new_scratch_folder(spark)
-        with scratch_scope(spark):
+        with scratch_scope():
             return _stored_at(build(first, *args, **options), folder)
 
     return run
@@ -103,8 +140,8 @@ def releases_scratch(build: Callable[..., DataFrame]) -> Callable[..., DataFrame
 
 def _new_scratch_folder(spark: SparkSession) -> str:
     folder = work_folder(spark)
-    if (made := _SCRATCH_IN_SCOPE.get()) is not None:
-        made.append(folder)
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(filesystem.delete, spark, folder)
     return folder
 
 
@@ -131,7 +168,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+    with ThreadPoolExecutor(MAX_SIDE_BY_SIDE) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
 

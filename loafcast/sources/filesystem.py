@@ -1,6 +1,10 @@
-"""Folders on whichever file system Spark is set up for: local, HDFS or object store."""
+"""Folders and small files on whichever file system Spark is set up for: local, HDFS or object store."""
+
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,6 +33,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, and any folders above it."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes with the name, size or time of any file at or under the paths. None is opened."""
+    present = [path for path in paths if exists(spark, path)]
+    files = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def delete(spark: SparkSession, folder: str) -> None:
     """Delete a folder with all it holds. This is only for scratch folders that the running job named itself."""
     system, location = _locate(spark, folder)
