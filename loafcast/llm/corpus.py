@@ -8,7 +8,7 @@ Operators read only the columns they name, so no other column can clash with the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loafcast.session import materialize
+from loafcast.session import materialize, setting
 
 DOC = "doc struct<doc_id: long, text_hash: long>"
 MAX_STRATA = 1000
@@ -33,13 +33,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a scratch table, then free the shuffle files behind it, which can be as large as the corpus."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
