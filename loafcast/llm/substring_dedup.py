@@ -164,13 +164,14 @@ class _Shard:
         self.offset = self.position - bounds[self.piece]
 
 
-def _shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[_Shard]:
+def _shards(batches: Iterator[pa.RecordBatch], window: int, least_bytes: int) -> Iterator[_Shard]:
+    """Whole parts, put together until they have `least_bytes`."""
     held, size = [], 0
     for _, part in groupby(records(batches), attrgetter("anchor", "part")):
         for piece in part:
             held.append(piece)
             size += len(piece.bytes)
-        if size >= SHARD_BYTES:
+        if size >= least_bytes:
             yield _Shard(held, window)
             held, size = [], 0
     if held:
@@ -184,16 +185,19 @@ def _extents(anchors: np.ndarray, digests: np.ndarray, offsets: np.ndarray) -> p
 
 
 def _marks_within_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for shard in _shards(batches, window):
+    for shard in _shards(batches, window, SHARD_BYTES):
         repeated = ~(shard.new & np.append(shard.new[1:], True))
         pieces = shard.piece[repeated]
         yield from _extents(shard.anchors[pieces], shard.digests[pieces], shard.offset[repeated]).to_batches()
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], window: int, ranges: int) -> Iterator[Columns]:
-    """Each shard's distinct windows, as sorted 128-bit fingerprints cut into equally wide ranges."""
+    """Each part's distinct windows, as sorted 128-bit fingerprints cut into equally wide ranges.
+
+    Parts stay apart here, or a window that two of them share would reach the merge only once.
+    """
     splitters = (np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)).astype(">u8").view("S8")
-    for shard in _shards(batches, window):
+    for shard in _shards(batches, window, least_bytes=0):
         new = np.flatnonzero(shard.new)
         digests = (xxh3_128_digest(shard.raw[start : start + window]) for start in shard.position[new].tolist())
         fingerprints = np.frombuffer(b"".join(digests), "S16")
