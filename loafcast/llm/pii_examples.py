@@ -45,7 +45,7 @@ _FORMS = {
         "{year}-{month}-{day} 1#:3#:0#", "1#:2#:4#", "N ### ###", "N#.###.###", "N.###.###.9##", "N####.##",
         "N.#########", "978-#-###-#####-#", "N######", "N#########", "1############", "N###############",
         "N### #### #### ####", "N##-#######-#######", "N#.#.N##.9##", "N# N# N# N# N#", "N####-####",
-        "{word}@N.#.##", "{word} @{word}", "{word} @ N#.##", "{word}@{word}", "{year} {year} {year}",
+        "{word}@N#", "{word} @{word}", "{word} @ N#.##", "{word}@{word}", "{year} {year} {year}",
     ),
 }
 
