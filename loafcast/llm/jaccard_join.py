@@ -64,8 +64,8 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
     suspects = profiles.where("digest IS NOT NULL")
     sets = suspects.drop("doc").distinct().withColumn("bytes", 8 * F.size("shingles"))
     groups = similar_groups(sets, ["size", "shingles"], partial(CountTree, threshold=exact))
-    members = suspects.select("doc", "size", "digest").join(groups, "digest")
-    firsts = members.groupBy("component").agg(F.min("doc").alias("first"), F.count("*").alias("component_size"))
+    members = store(suspects.select("doc", "size", "digest").join(groups, "digest").drop("digest"))
+    firsts = store(members.groupBy("component").agg(F.min("doc").alias("first"), F.count("*").alias("component_size")))
     alone = profiles.where("digest IS NULL").select("doc", "size", F.col("doc").alias("first"), F.lit(1))
     return members.join(firsts, "component").select("doc", "size", "first", "component_size").union(alone)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loafcast.llm.arrays import bounds_of, hash_spans, owners_of, places_in, salted
+from loafcast.llm.arrays import bounds_of, hash_spans, owners_of, places_in, run_heads, salted
 from loafcast.llm.batches import NEWLINE, Columns, Spans, Texts
 from loafcast.llm.corpus import DOC, keyed_rows, keyed_texts, store
 from loafcast.llm.counting import with_key_counts
@@ -87,8 +87,9 @@ def _later_lines(docs: DataFrame, max_edits: int, min_fuzzy_length: int) -> Data
     lines = suspects.groupBy("digest", "line", "sketch", "keys").agg(F.count("*").alias("typicality"))
     lines = lines.withColumn("bytes", F.octet_length("line"))
     groups = similar_groups(lines, ["line", "sketch"], partial(_NearLines, max_edits=max_edits))
-    places = suspects.select("digest", F.struct("doc", "line_no").alias("place")).join(groups, "digest").drop("digest")
-    firsts = places.groupBy("component").agg(F.min("place").alias("first"))
+    placed = suspects.select("digest", F.struct("doc", "line_no").alias("place"))
+    places = store(placed.join(groups, "digest").drop("digest"))
+    firsts = store(places.groupBy("component").agg(F.min("place").alias("first")))
     later = places.join(firsts, "component").where("place != first").select("place.*")
     return later.groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
 
@@ -137,7 +138,8 @@ def _suspect_lines(doc: pa.Array, texts: Texts, segments: _Segments, counts: np.
     """The lines that share a key with another line, with the keys that they share."""
     suspects = np.unique(segments.line_of_key[counts > 1])
     shared = np.flatnonzero((counts > 1) & segments.fuzzy[segments.line_of_key])
-    shared = shared[np.argsort(segments.line_of_key[shared], kind="stable")]
+    shared = shared[np.lexsort((~segments.indexed[shared], segments.keys[shared], segments.line_of_key[shared]))]
+    shared = shared[run_heads(segments.keys[shared]) | run_heads(segments.line_of_key[shared])]
     per_line = np.bincount(segments.line_of_key[shared], minlength=len(segments.fuzzy))[suspects]
     lines = pc.split_pattern(texts.strings, "\n").flatten().take(suspects)
     return {

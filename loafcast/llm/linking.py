@@ -9,7 +9,8 @@ least one of them indexes. The items under one key form a block.
    is the host and the rest are guests. Guests are compared with their hosts and with each other.
 
 Comparisons run in tiles of bounded size, so a hot block spreads over many tasks, and a tile reports
-only the links that join two components.
+only the links that join two components. What is summed per block is stored before it is joined back,
+because only then can Spark split that join's hot keys.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -55,7 +56,7 @@ def key_lists(keys: np.ndarray, indexed: np.ndarray, bounds: np.ndarray) -> pa.L
 def similar_groups(items: DataFrame, compared: Sequence[str], index_of: IndexOf) -> DataFrame:
     """Give the `digest` of each item a `component`, which it shares with all items reachable by links.
 
-    `items` has a unique `digest`, `keys`, `typicality`, the columns `compared` that the index reads,
+    `items` has a unique `digest`, distinct `keys`, `typicality`, the columns `compared` that the index reads,
     and their size in `bytes`. Typicality only saves work; it never changes the components.
     """
     items = store(items.withColumn("node", F.monotonically_increasing_id()))
@@ -64,9 +65,8 @@ def similar_groups(items: DataFrame, compared: Sequence[str], index_of: IndexOf)
 
     links = _links(_leader_seats(members), contents, index_of)
     components = connected_components(links)
-    roles = store(_unsettled_roles(_with_component(members, components)))
-    further = _links(_tiled(roles), contents, index_of)
-    if not further.isEmpty():
+    seats = store(_tiled(_unsettled_roles(_with_component(members, components))))
+    if not seats.isEmpty() and not (further := _links(seats, contents, index_of)).isEmpty():
         components = connected_components(links.union(further))
     return _with_component(items.select("node", "digest"), components).drop("node")
 
@@ -87,7 +87,7 @@ def _side_of_node(sides: str) -> Column:
 def _block_members(items: DataFrame) -> DataFrame:
     """A row per item and block. Of blocks with the very same members, as near copies make many, one stays."""
     load = F.greatest("bytes", F.lit(SIDE_BYTES // SIDE_ITEMS)).cast("long").alias("load")
-    postings = items.select("node", "typicality", load, F.inline(F.array_distinct("keys")))
+    postings = items.select("node", "typicality", load, F.inline("keys"))
     blocks = (
         postings.groupBy("key")
         .agg(
@@ -115,7 +115,7 @@ def _leader_seats(members: DataFrame) -> DataFrame:
 
 def _unsettled_roles(members: DataFrame) -> DataFrame:
     """The comparisons still owed: in each `group`, every probing item with every indexed one."""
-    hosts = (
+    hosts = store(
         members.groupBy("key", "component")
         .count()
         .groupBy("key")
@@ -131,7 +131,7 @@ def _unsettled_roles(members: DataFrame) -> DataFrame:
     at_host = role(F.xxhash64("host"), ~guest, guest)
     among_guests = F.when(guest & (F.col("parties") > 2), role(F.col("key"), F.col("indexed"), F.lit(True)))
     roles = F.inline(F.array_compact(F.array(at_host, among_guests)))
-    return members.join(hosts, "key").select("node", "component", "load", roles).distinct()
+    return store(members.join(hosts, "key").select("node", "component", "load", roles).distinct())
 
 
 def _tiled(roles: DataFrame) -> DataFrame:
@@ -143,8 +143,8 @@ def _tiled(roles: DataFrame) -> DataFrame:
     row, column, width = _side_of_node("rows"), _side_of_node("columns"), F.col("columns")
     along = F.when(F.col("indexed"), F.sequence(row * width, (row + 1) * width - 1)).otherwise(F.array())
     down = F.when(F.col("probing"), F.sequence(column, F.col("rows") * width - 1, width)).otherwise(F.array())
-    seated = roles.join(shapes.where("rows > 0"), "group").withColumn("place", F.explode(F.array_union(along, down)))
-    return seated.select(
+    shaped = roles.join(store(shapes.where("rows > 0")), "group")
+    return shaped.withColumn("place", F.explode(F.array_union(along, down))).select(
         "node",
         "component",
         F.xxhash64("group", "place").alias("tile"),
