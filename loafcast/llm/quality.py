@@ -19,12 +19,12 @@ from loafcast.llm.batches import Columns, Texts, Tokens, per_text
 from loafcast.llm.corpus import bounded_sample
 from loafcast.llm.counting import count_vector
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
 MAX_TRUSTED = 500_000
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 3
 # Each bucket starts with this many trusted n-grams both seen and expected, so thin evidence scores near 0.
-_PRIOR_COUNT = 3.0
+_PRIOR_COUNT = 6.0
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double"
 
@@ -39,7 +39,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.15
+    min_score: float = -0.2
 
 
 def fit_log_ratios(
