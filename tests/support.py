@@ -1,9 +1,10 @@
 """Helpers for comparing results, running the SQL definitions, and stopping jobs halfway."""
 
-import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,7 +12,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from loafcast.definitions import definition
@@ -42,9 +43,43 @@ def frame(result: DataFrame) -> pd.DataFrame:
 
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain(mode)
-    return text.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
+_WRITTEN_PLANS: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)
+
+
+@contextmanager
+def watching_writes() -> Iterator[None]:
+    """Let `written_plans` see every write, in any thread, while the block runs."""
+
+    def watched(write: Callable) -> Callable:
+        def noting(writer: DataFrameWriter, *arguments, **options):
+            if (plans := _WRITTEN_PLANS.get()) is not None:
+                plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return noting
+
+    with patch.multiple(DataFrameWriter, save=watched(DataFrameWriter.save), parquet=watched(DataFrameWriter.parquet)):
+        yield
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all that the block writes. What a job returns is often just a scan of what it wrote."""
+    token = _WRITTEN_PLANS.set([])
+    try:
+        yield _WRITTEN_PLANS.get()
+    finally:
+        _WRITTEN_PLANS.reset(token)
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Run the check for each selected `name` of a module, a few at a time, as one tiny job leaves most cores idle."""
+    selected = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in selected)}
 
 
 def rows_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
