@@ -1,15 +1,18 @@
 """The booked history in one data folder, at each level of refinement that jobs start from."""
 
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import cached_property, partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loafcast.operators import catalog, holidays, movements, sales
-from loafcast.settings import BREAD, DELIVERY, RETURN, SalesRules
-from loafcast.sources import text_files
+from loafcast.settings import BREAD, DELIVERY, LINE_FIELDS, RETURN, SalesRules
+from loafcast.sources import filesystem, text_files
 from loafcast.sources.inputs import read_input, stream_input
+from loafcast.sources.tables import Table
 
 # The input table of each kind of line.
 LINE_TABLES = {DELIVERY: "deliveries", RETURN: "product_returns"}
@@ -19,7 +22,7 @@ LINE_TABLES = {DELIVERY: "deliveries", RETURN: "product_returns"}
 class History:
     """Lazy views of a data folder. A table is opened only when a view needs it."""
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     data_dir: str
     rules: SalesRules = BREAD
 
@@ -35,8 +38,21 @@ class History:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """The public holidays."""
-        return holidays.holiday_calendar(read_input(self.spark, self.data_dir, "holiday_rules"))
+        """The public holidays: the folder's stored `holidays` table, or else those of `holiday_rules`."""
+        stored = Table(self.spark, f"{self.data_dir}/holidays")
+        return stored.read() if stored.exists() else holidays.holiday_calendar(self.holiday_rules())
+
+    def holiday_rules(self) -> DataFrame:
+        """The folder's holiday rules, or the built-in ones if it has none."""
+        if filesystem.exists(self.spark, f"{self.data_dir}/holiday_rules.parquet"):
+            return read_input(self.spark, self.data_dir, "holiday_rules")
+        return holidays.built_in_rules(self.spark)
+
+    def fingerprint(self, *options: object) -> str:
+        """A short name that changes with the input files, the way they are read, the rules and the options."""
+        names = [*self._input_names(), "holiday_rules.parquet", "holidays"]
+        files = filesystem.fingerprint(self.spark, [f"{self.data_dir}/{name}" for name in names])
+        return sha256(repr((self, files, options)).encode()).hexdigest()[:16]
 
     def lines(self, *kinds: str) -> DataFrame:
         """The unchecked lines of the given kinds, by default both, with their `kind`."""
@@ -55,6 +71,10 @@ class History:
         """The catalog rows that are rejected because they contradict each other."""
         return catalog.conflicting_versions(self.catalog)
 
+    def set_aside(self) -> dict[str, Callable[[], DataFrame]]:
+        """What someone has to repair, by the name of the table that it goes to."""
+        return {"quarantine": self.undated_lines, "conflicting_products": self.conflicting_products}
+
     def daily_totals(self) -> DataFrame:
         """Booked deliveries and returns per series and day, before any correction."""
         return sales.daily_totals(self.kept_lines())
@@ -67,18 +87,22 @@ class History:
         """Daily net sales of the frequent series, with their category and booked returns."""
         return sales.daily_sales(self.daily_totals(), self.rules)
 
+    def _input_names(self) -> list[str]:
+        return [f"{name}.parquet" for name in (*LINE_TABLES.values(), "product_catalog")]
+
     def _open(self, kind: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, LINE_TABLES[kind])
 
 
-@dataclass
+@dataclass(kw_only=True)
 class StreamedHistory(History):
     """A history whose lines are a stream. The catalog and the holidays stay static."""
 
+    state_dir: str
     files_per_batch: int | None = None
 
     def _open(self, kind: str) -> DataFrame:
-        return stream_input(self.spark, self.data_dir, LINE_TABLES[kind], self.files_per_batch)
+        return stream_input(self.spark, self.data_dir, LINE_TABLES[kind], self.state_dir, self.files_per_batch)
 
 
 @dataclass(kw_only=True)
@@ -89,11 +113,28 @@ class ExportedHistory(History):
     returns_file: str
     catalog_file: str
     date_format: str | None = None
+    multi_line: bool = False
 
     @cached_property
     def catalog(self) -> DataFrame:
         return text_files.read_catalog(self.spark, f"{self.data_dir}/{self.catalog_file}")
 
+    def broken_records(self) -> DataFrame:
+        """The records that could not be split into their fields, each with its file."""
+        records = reduce(DataFrame.unionByName, self._records.values())
+        return records.select("file", "broken_record").dropna()
+
+    def set_aside(self) -> dict[str, Callable[[], DataFrame]]:
+        return {**super().set_aside(), "broken_records": self.broken_records}
+
+    @cached_property
+    def _records(self) -> dict[str, DataFrame]:
+        read = partial(text_files.read_movements, self.spark, date_format=self.date_format, multi_line=self.multi_line)
+        files = {DELIVERY: self.deliveries_file, RETURN: self.returns_file}
+        return {kind: read(f"{self.data_dir}/{name}") for kind, name in files.items()}
+
+    def _input_names(self) -> list[str]:
+        return [self.deliveries_file, self.returns_file, self.catalog_file]
+
     def _open(self, kind: str) -> DataFrame:
-        name = self.deliveries_file if kind == DELIVERY else self.returns_file
-        return text_files.read_movements(self.spark, f"{self.data_dir}/{name}", self.date_format)
+        return self._records[kind].where(F.col("broken_record").isNull()).select(*LINE_FIELDS)

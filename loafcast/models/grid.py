@@ -48,9 +48,8 @@ class TreeSettings:
         return replace(self, max_depth=self.depth, num_leaves=2**self.depth)
 
 
-# For jobs that run without a search. Every tree level is one pass over the data, so a few deep
-# trees at a high rate reach a given error with far fewer passes than many shallow ones.
-QUICK = TreeSettings(max_depth=6, num_leaves=64, learning_rate=0.4, n_estimators=10)
+# For jobs that run without a search: the grid's shortest and shallowest model, at the rate that suits it.
+DEFAULT = TreeSettings(max_depth=3, num_leaves=20, learning_rate=0.3, n_estimators=50)
 
 ALL_CANDIDATES = tuple(TreeSettings(**dict(zip(GRID, values))) for values in product(*GRID.values()))
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loafcast.functions.dates import season_name
-from loafcast.operators.joins import lookup
+from loafcast.operators.joins import fits_broadcast, lookup
 from loafcast.operators.ordering import with_running_total
+from loafcast.settings import SERIES
 
 DICTIONARY_KEY = ["dimension", "label"]
 
@@ -52,6 +53,16 @@ def encode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
     return rows
 
 
+def encode_days(days: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Do `encode_ids` for rows that are partitioned by series, and leave them so.
+
+    Dictionaries that are too large to broadcast meet one row per series instead of every day.
+    """
+    if fits_broadcast(dictionaries):
+        return encode_ids(days, dictionaries)
+    return days.join(encode_ids(days.select(*SERIES).distinct(), dictionaries), SERIES, "left")
+
+
 def decode_ids(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Add the ids that `point_code` and `product_code` stand for."""
     for dimension, (label, code) in ID_DIMENSIONS.items():

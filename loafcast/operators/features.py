@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loafcast.functions.dates import week_in_month
 from loafcast.functions.numbers import deviation_across, mean_across
-from loafcast.operators.dictionaries import encode_ids, season_code
+from loafcast.operators.dictionaries import encode_days, encode_ids, season_code
 from loafcast.operators.holidays import with_holiday_flag
 from loafcast.operators.ordering import by_date, newest_first
 from loafcast.operators.sales import SALES_COLUMNS, days_since_previous
@@ -124,11 +124,8 @@ def with_calendar(rows: DataFrame, dictionaries: DataFrame, calendar: DataFrame,
 
 
 def base_features(sales: DataFrame, dictionaries: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
-    """Add the codes, the gap and, given a calendar, the calendar features to the daily sales.
-
-    Codes come first because a large dictionary moves the rows; all windows after it share one shuffle.
-    """
-    rows = with_gap(encode_ids(sales, dictionaries))
+    """Add the codes, the gap and, given a calendar, the calendar features to the daily sales."""
+    rows = with_gap(encode_days(sales, dictionaries))
     return rows if calendar is None else with_calendar(rows, dictionaries, calendar, "date")
 
 
@@ -177,19 +174,19 @@ def recent_history(sales: DataFrame) -> DataFrame:
     and `as_of`, the latest date of all series. The result is computed at once and stored.
     """
     newest = F.sort_array(F.collect_list(F.struct("date", "sale")), asc=False)
-    series = materialize(
-        sales.withColumn("age", F.row_number().over(newest_first()))
-        .where(F.col("age") <= LAGS + 1)
-        .groupBy(*SERIES)
-        .agg(F.max("date").alias("last_deliv_date"), newest.alias("days"))
-        .select(
-            *SERIES,
-            "last_deliv_date",
-            F.slice("days.sale", 1, LAGS).alias(QUANTITY.recent),
-            gaps_between(F.col("days.date")).alias(GAP.recent),
-        )
+    young = sales.withColumn("age", F.row_number().over(newest_first())).where(F.col("age") <= LAGS + 1)
+    return history_from_days(materialize(young.groupBy(*SERIES).agg(newest.alias("days"))))
+
+
+def history_from_days(series: DataFrame) -> DataFrame:
+    """The columns of `recent_history`, from stored rows with each series' newest `days`, newest first."""
+    ends = series.select(
+        *SERIES,
+        F.col("days.date")[0].alias("last_deliv_date"),
+        F.slice("days.sale", 1, LAGS).alias(QUANTITY.recent),
+        gaps_between(F.slice("days.date", 1, LAGS + 1)).alias(GAP.recent),
     )
-    return series.withColumn("as_of", series.agg(F.max("last_deliv_date")).scalar())
+    return ends.withColumn("as_of", ends.agg(F.max("last_deliv_date")).scalar())
 
 
 def with_recent_features(recent: DataFrame, target: Target) -> DataFrame:

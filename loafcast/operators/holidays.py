@@ -4,14 +4,38 @@ A calendar has at most one row for each day of two centuries, whatever the rules
 the sales tables. So it is always broadcast.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loafcast.functions.dates import SUNDAY, orthodox_easter
+from loafcast.session import small_frame
 from loafcast.settings import FIRST_YEAR, LAST_YEAR
+from loafcast.sources.inputs import SCHEMAS
 
 MAX_EASTER_OFFSET = 366
 
+# Serbia's public holidays. `observed` marks those that free a further day when they fall on a Sunday.
+SERBIAN_HOLIDAYS = (
+    {"holiday_name": "New Year", "fixed_month": 1, "fixed_day": 1, "observed": True},
+    {"holiday_name": "New Year", "fixed_month": 1, "fixed_day": 2, "observed": True},
+    {"holiday_name": "Orthodox Christmas", "fixed_month": 1, "fixed_day": 7, "observed": False},
+    {"holiday_name": "Statehood Day", "fixed_month": 2, "fixed_day": 15, "observed": True},
+    {"holiday_name": "Statehood Day", "fixed_month": 2, "fixed_day": 16, "observed": True},
+    {"holiday_name": "Labour Day", "fixed_month": 5, "fixed_day": 1, "observed": True},
+    {"holiday_name": "Labour Day", "fixed_month": 5, "fixed_day": 2, "observed": True},
+    {"holiday_name": "Armistice Day", "fixed_month": 11, "fixed_day": 11, "observed": True},
+    {"holiday_name": "Good Friday", "easter_offset": -2, "observed": False},
+    {"holiday_name": "Holy Saturday", "easter_offset": -1, "observed": False},
+    {"holiday_name": "Easter Sunday", "easter_offset": 0, "observed": False},
+    {"holiday_name": "Easter Monday", "easter_offset": 1, "observed": False},
+)
+
+
+def built_in_rules(spark: SparkSession) -> DataFrame:
+    """`SERBIAN_HOLIDAYS` as a table of rules."""
+    numbered = [{"rule_id": number, **rule} for number, rule in enumerate(SERBIAN_HOLIDAYS, 1)]
+    return small_frame(spark, numbered, SCHEMAS["holiday_rules"])
+
 
 def _ruled_days(rules: DataFrame) -> DataFrame:
     """One row per date that a rule gives; `carries_over` marks a Sunday that frees a further day."""

@@ -17,6 +17,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are known to lie within `BROADCAST_LIMIT_BYTES`."""
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -31,10 +36,10 @@ def lookup(
     A larger one is shuffled with a salt, so that each key's facts spread over many tasks. The salt
     is a hash of `spread_by`, by default all fact columns, and so is the same when a task is retried.
     """
-    if estimated_bytes(dimension) > BROADCAST_LIMIT_BYTES:
+    if not fits_broadcast(dimension):
         # The estimate ignores what filters and aggregations remove; a stored copy shows the true size.
         dimension = materialize(dimension)
-    if estimated_bytes(dimension) <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*(spread_by or facts.columns)), F.lit(SALT_BUCKETS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))

@@ -80,20 +80,15 @@ def audit_lines(lines: DataFrame, judged_products: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
-    """The groups of valid lines that agree in all five fields, and the pieces that their copies add.
-
-    This is a single aggregation, so it works on streams too.
-    """
-    # Adding zero drops the sign of -0.0, which a stream's state would keep apart from 0.0.
-    return (
-        lines.withColumn("quantity", F.col("quantity") + 0.0)
-        .groupBy(*LINE_FIELDS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        .where(F.col("copies") > 1)
-        .withColumn("excess_quantity", F.col("quantity") * (F.col("copies") - 1))
+def line_counts(lines: DataFrame) -> DataFrame:
+    """One row for the valid lines that agree in all five fields: their number, and when they came."""
+    return lines.groupBy(*LINE_FIELDS).agg(
+        F.count("*").alias("copies"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
+
+
+def repeated_lines(counts: DataFrame) -> DataFrame:
+    """The `line_counts` of lines that came more than once, with the pieces that their copies add."""
+    return counts.where(F.col("copies") > 1).withColumn("excess_quantity", F.col("quantity") * (F.col("copies") - 1))

@@ -3,10 +3,13 @@
 A data folder holds each table as `<name>.parquet`, either one file or a folder of files.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loafcast.session import for_each
 from loafcast.sources import filesystem
 
 _MOVEMENTS = (
@@ -57,8 +60,11 @@ class InputError(ValueError):
     """An input is absent or does not have the declared shape."""
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Check rows against the schema declared for `name` and return just its columns."""
+def conform(rows: DataFrame, name: str, *, exact: bool = False) -> DataFrame:
+    """Check rows against the schema declared for `name` and return just its columns.
+
+    Unless `exact`, a column may have a type that converts to the declared one.
+    """
     found = {field.name: field.dataType for field in rows.schema}
     columns, problems = [], []
     for field in T.StructType.fromDDL(SCHEMAS[name]):
@@ -67,7 +73,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
             problems.append(f"column {field.name} is absent")
         elif actual == declared:
             columns.append(field.name)
-        elif isinstance(actual, _STAND_INS.get(type(declared), ())):
+        elif not exact and isinstance(actual, _STAND_INS.get(type(declared), ())):
             columns.append(F.col(field.name).cast(declared))
         else:
             problems.append(f"column {field.name} is {actual.simpleString()}, not {declared.simpleString()}")
@@ -91,11 +97,31 @@ def read_input(spark: SparkSession, data_dir: str, name: str, *, optional: bool
     return conform(spark.read.parquet(require_path(spark, path)), name)
 
 
+def _check_new_files(spark: SparkSession, path: str, name: str, record: str) -> None:
+    """Check the own schema of each file that `record` does not list yet.
+
+    A stream reads a column that a file lacks as null, so that file's lines would vanish unnoticed.
+    """
+
+    def check(file: str) -> None:
+        try:
+            conform(spark.read.parquet(unquote(file)), name, exact=True)
+        except InputError as error:
+            raise InputError(f"{error} The file is {file}.") from None
+
+    files = set(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    checked = filesystem.read_text(spark, record).split("\n") if filesystem.exists(spark, record) else []
+    if new := files.difference(checked):
+        for_each(spark, check, new)
+        filesystem.write_text(spark, record, "\n".join(files))
+
+
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, state_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read one input table as a stream of its files, with the declared schema."""
+    """Read one input table as a stream of its files, after checking those that are new to `state_dir`."""
     path = require_path(spark, f"{data_dir}/{name}.parquet")
+    _check_new_files(spark, path, name, f"{state_dir}/checked_files/{name}.txt")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

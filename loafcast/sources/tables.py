@@ -1,23 +1,27 @@
 """Stored tables that stay readable when a job stops halfway.
 
-Every write goes to a new numbered folder, such as `000003-changes-batch7`, and counts only once
+Every write goes to a new numbered folder, such as `0000/000003-changes-batch7`, and counts only once
 Spark has put its `_SUCCESS` marker there. So readers never see half a write, a job can read the
-table that it is updating, and a repeated step finds its tag and skips itself. Nothing is ever
-overwritten or deleted. A table has one writer at a time.
+table that it is updating, and a repeated step finds its tag and skips itself. Writes are shelved in
+groups, so that the newest are found without listing the rest. Nothing is ever overwritten or
+deleted. A table has one writer at a time.
 """
 
+import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import reduce
+from itertools import islice, takewhile, zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loafcast.sources import filesystem
 
+WRITES_PER_SHELF = 32
 _FULL = "full"
 _CHANGES = "changes"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGES})(?:-(.+))?")
@@ -41,23 +45,30 @@ class Table:
         self.path = str(path)
         self._schema = schema
 
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        return [write for write in self._begun() if filesystem.exists(self.spark, f"{write.path}/_SUCCESS")]
+    def newest_writes(self) -> Iterator[Write]:
+        """The finished writes, newest first, looked up only as far as they are asked for."""
+        return (write for write in self._begun() if filesystem.exists(self.spark, f"{write.path}/_SUCCESS"))
+
+    def writes(self, after: int = 0) -> list[Write]:
+        """The finished writes whose number is above `after`, oldest first."""
+        return sorted(takewhile(lambda write: write.number > after, self.newest_writes()))
 
     def current_writes(self) -> list[Write]:
         """The writes that make up the table now: the last full copy and all that followed it."""
-        writes = self.writes()
-        last_full = max((write.number for write in writes if write.kind == _FULL), default=0)
-        return [write for write in writes if write.number >= last_full]
+        current = []
+        for write in self.newest_writes():
+            current.append(write)
+            if write.kind == _FULL:
+                break
+        return current[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.writes())
+        return any(self.newest_writes())
 
-    def holds(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return any(write.tag == tag for write in self.writes())
+    def last_tag(self) -> str | None:
+        """The tag of the newest finished write that has one: the last step that was applied."""
+        return next((write.tag for write in self.newest_writes() if write.tag), None)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
@@ -65,33 +76,37 @@ class Table:
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows that the given writes stored."""
-        if writes:
-            return self._reader().parquet(*[write.path for write in writes])
-        if self._schema is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}.")
-        return self.spark.createDataFrame([], self._schema).limit(0)
+        return self._read_folders([write.path for write in writes])
 
     def read_tagged(self, tag: str) -> DataFrame:
-        """The rows that the write with this tag stored."""
-        return self.read_writes([write for write in self.writes() if write.tag == tag])
+        """The rows that the newest write with this tag stored."""
+        return self.read_writes(list(islice((write for write in self.newest_writes() if write.tag == tag), 1)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         return self.read_writes([self._write(rows, _FULL)])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows, unless a write with the same tag has finished before."""
-        if tag is None or not self.holds(tag):
+        """Add rows, unless the last step applied had this same tag."""
+        if tag is None or tag != self.last_tag():
             self._write(rows, _CHANGES, tag)
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table, first storing what `build` returns if there is none yet."""
         return self.read() if self.exists() else self.replace(build())
 
-    def _begun(self) -> list[Write]:
-        matches = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        writes = [Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in matches if name]
-        return sorted(writes, key=lambda write: write.number)
+    def _begun(self) -> Iterator[Write]:
+        shelves = filter(str.isdigit, filesystem.list_names(self.spark, self.path))
+        for shelf in (f"{self.path}/{name}" for name in sorted(shelves, key=int, reverse=True)):
+            names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, shelf)))
+            yield from sorted((Write(int(name[1]), name[2], name[3], f"{shelf}/{name[0]}") for name in names))[::-1]
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            return self._reader().parquet(*folders)
+        if self._schema is None:
+            raise FileNotFoundError(f"No table has been written at {self.path}.")
+        return self.spark.createDataFrame([], self._schema).limit(0)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
@@ -100,18 +115,23 @@ class Table:
         return rows.write.format("parquet")
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> Write:
-        number = 1 + max((write.number for write in self._begun()), default=0)
-        path = f"{self.path}/{number:06d}-{kind}" + (f"-{tag}" if tag else "")
-        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        number = 1 + next((write.number for write in self._begun()), 0)
+        name = f"{number // WRITES_PER_SHELF:04d}/{number:06d}-{kind}" + (f"-{tag}" if tag else "")
+        write = Write(number, kind, tag, f"{self.path}/{name}")
+        self._save(rows, write)
         self._schema = self._schema or rows.schema
-        return Write(number, kind, tag, path)
+        return write
+
+    def _save(self, rows: DataFrame, write: Write) -> None:
+        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(write.path)
 
 
 class KeyedTable(Table):
     """A table in which newly written rows replace all earlier rows with the same key.
 
     An upsert stores only its own rows, so its cost does not grow with the table. Readers lay the
-    upserts over the last full copy, which is renewed after every `compact_after` upserts.
+    upserts over the last full copy, which is renewed after every `compact_after` upserts. An upserted
+    row that has nothing but its key deletes that key.
     """
 
     def __init__(
@@ -127,31 +147,90 @@ class KeyedTable(Table):
         self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert or replace by key, unless a write with the same tag has finished before."""
+        """Insert or replace by key, unless the last step applied had this same tag."""
         self.append(rows, tag)
         if len(self.current_writes()) > self.compact_after:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        writes = self.current_writes()
-        base = self.read_writes(writes[:1])
-        if len(writes) <= 1:
-            return base
-        untouched = base.join(self.read_writes(writes[1:]).select(*self.keys), self.keys, "left_anti")
-        return self._newest(writes[1:]).unionByName(untouched)
+        return self._overlaid([self.read_writes([write]) for write in self.current_writes()])
 
     def upserted_since(self, start: Write) -> DataFrame:
         """The current rows of all keys that were upserted after the given write."""
-        later = [write for write in self.writes() if write.number > start.number and write.kind == _CHANGES]
+        later = [self.read_writes([write]) for write in self.writes(start.number) if write.kind == _CHANGES]
         return self._newest(later) if later else self.read_writes([start]).limit(0)
 
-    def _newest(self, writes: Sequence[Write]) -> DataFrame:
-        if len(writes) == 1:
-            return self.read_writes(writes)
-        numbered = [self.read_writes([write]).withColumn("_write", F.lit(write.number)) for write in writes]
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))
-        ranked = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
-        return ranked.where(F.col("_age") == 1).drop("_write", "_age")
+    def _overlaid(self, layers: Sequence[DataFrame]) -> DataFrame:
+        base, *upserts = layers or [self.read_writes([])]
+        if not upserts:
+            return base
+        replaced = reduce(DataFrame.unionByName, upserts).select(*self.keys)
+        return self._newest(upserts).unionByName(base.join(replaced, self.keys, "left_anti"))
+
+    def _newest(self, upserts: Sequence[DataFrame]) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, [each.withColumn("_layer", F.lit(no)) for no, each in enumerate(upserts)])
+        if len(upserts) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        values = [name for name in upserts[0].columns if name not in self.keys]
+        return rows.drop("_layer", "_age").dropna("all", subset=values)
+
+
+class MonthlyTable(KeyedTable):
+    """A keyed table, with `date` among its keys, that is read and compacted month by month.
+
+    A write has a folder for each month in it, and a full write renews just those months. A note
+    beside each write lists the folders that made up each month before it. The schema must be declared.
+    """
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
+        self.append(rows, tag)
+        if crowded := [month for month, folders in self._folders().items() if len(folders) > self.compact_after]:
+            self._write(self.read(crowded), _FULL)
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given `months_of`, by default of all. No file of another month is listed or opened."""
+        stacks = [
+            [f"{self.path}/{folder}" for folder in folders]
+            for month, folders in self._folders().items()
+            if months is None or month in months
+        ]
+        settled = self._read_folders([stack[0] for stack in stacks if len(stack) == 1])
+        levels = zip_longest(*(stack for stack in stacks if len(stack) > 1))
+        return settled.unionByName(self._overlaid([self._read_folders(list(filter(None, each))) for each in levels]))
+
+    def _folders(self) -> dict[str, list[str]]:
+        """The folders that make up each month now, oldest first, relative to the table."""
+        if (last := next(self.newest_writes(), None)) is None:
+            return {}
+        folders = json.loads(filesystem.read_text(self.spark, self._note_of(last)))
+        for name in filesystem.list_names(self.spark, last.path):
+            if (month := name.removeprefix("month=")) != name:
+                below = folders.get(month, []) if last.kind == _CHANGES else []
+                folders[month] = [*below, f"{last.path}/{name}".removeprefix(f"{self.path}/")]
+        return folders
+
+    def _note_of(self, write: Write) -> str:
+        return f"{write.path.rpartition('/')[0]}/_before_{write.number:06d}.json"
+
+    def _reader(self) -> DataFrameReader:
+        return super()._reader().option("recursiveFileLookup", True)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.withColumn("month", _month()).hint("rebalance", "month")).partitionBy("month")
+
+    def _save(self, rows: DataFrame, write: Write) -> None:
+        filesystem.write_text(self.spark, self._note_of(write), json.dumps(self._folders()))
+        super()._save(rows, write)
+
+
+def months_of(rows: DataFrame) -> set[str]:
+    """The months of the column `date`, as a `MonthlyTable` names them. The calendar bounds their number."""
+    return {month for (month,) in rows.select(_month()).distinct().collect()}
+
+
+def _month() -> Column:
+    return F.col("date").cast("string").substr(1, len("yyyy-MM"))
 
 
 class RunTable(Table):

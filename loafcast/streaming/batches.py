@@ -7,9 +7,10 @@ that number, so a batch that had been stored before the stop is not stored twice
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from loafcast.sources.tables import KeyedTable
+from loafcast.session import materialize, scratch_scope
+from loafcast.sources.tables import KeyedTable, MonthlyTable, months_of
 
 # Running totals outgrow the executors' heaps, so they live in RocksDB, and a checkpoint holds only
 # what changed. A session that has its own values for these settings keeps them.
@@ -36,7 +37,12 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 def catch_up(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], None]) -> None:
     """Call `apply` with each new micro-batch and its tag, and return when none is left."""
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch{number}"))
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, f"batch{number}")
+
+    writer = stream.writeStream.foreachBatch(apply_batch)
     with _defaults(stream.sparkSession, STATE_SETTINGS):
         query = writer.outputMode("update").trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
@@ -55,7 +61,7 @@ def upsert_aggregate(
     table = KeyedTable(totals.sparkSession, path, keys, finish(totals).schema)
 
     def apply(changed: DataFrame, tag: str) -> None:
-        if table.holds(tag):
+        if table.last_tag() == tag:
             # Spark saves a batch's running totals only when its rows are read.
             changed.write.format("noop").mode("append").save()
         else:
@@ -63,3 +69,25 @@ def upsert_aggregate(
 
     catch_up(totals, f"{path}_checkpoint", apply)
     return table.read()
+
+
+def add_to_totals(
+    table: MonthlyTable,
+    added: DataFrame,
+    combiners: Mapping[str, Callable[[str], Column]],
+    tag: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Add a batch's totals to those stored, where there are too many to hold as a stream's state.
+
+    The table is the state, and only the months that the batch touches are read. `combiners` names
+    the aggregate that merges two values of each measure.
+    """
+    if table.last_tag() == tag:
+        return
+    if table.exists():
+        added = materialize(added)
+        earlier = table.read(months_of(added)).join(added, table.keys, "left_semi").select(*added.columns)
+        measures = [combine(name).alias(name) for name, combine in combiners.items()]
+        added = added.union(earlier).groupBy(*table.keys).agg(*measures)
+    table.upsert(finish(added), tag)

@@ -7,15 +7,14 @@ batch that is offered twice, is not counted again.
 from pyspark.sql import DataFrame, SparkSession
 
 from loafcast.history import History
-from loafcast.models.grid import QUICK, TreeSettings
+from loafcast.models.grid import DEFAULT, TreeSettings
 from loafcast.models.scoring import next_deliveries
 from loafcast.models.store import ModelStore
 from loafcast.models.training import fit_models
 from loafcast.operators.dictionaries import build_dictionaries
-from loafcast.operators.features import recent_history
 from loafcast.panel import Panel
 from loafcast.sales_store import SalesStore
-from loafcast.session import materialize, side_by_side, work_folder
+from loafcast.session import materialize, scratch_scope, side_by_side, work_folder
 from loafcast.settings import BREAD, SERIES, SalesRules
 from loafcast.sources.feed import FeedIntake
 from loafcast.sources.inputs import stream_input
@@ -29,26 +28,28 @@ def stream_movement_files(
     """Take landing files into the typed table `movements` or into `quarantine`, and return the ledger."""
     folder = work_folder(spark, output_dir)
     intake = FeedIntake(spark, folder)
-    feed = stream_input(spark, data_dir, "movement_feed", files_per_batch)
+    feed = stream_input(spark, data_dir, "movement_feed", folder, files_per_batch)
     catch_up(feed, f"{folder}/movements_checkpoint", lambda lines, _: intake.take(lines))
     return intake.ledger()
 
 
+@scratch_scope()
 def stream_forecast_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     models_dir: str | None = None,
-    settings: TreeSettings = QUICK,
+    settings: TreeSettings = DEFAULT,
     files_per_batch: int | None = None,
     rules: SalesRules = BREAD,
 ) -> DataFrame:
     """Maintain `live_forecast`, merging each batch of files and scoring it with models that stay fixed.
 
     Without `models_dir`, the first call fits and saves models on the history alone. Every batch
-    rescores all series, since it may move `as_of`, and codes all new labels afresh, so that their
-    codes do not depend on the order in which they came. Only forecasts that changed are written.
+    rescores all series, each from its one stored row, since it may move `as_of`. It codes all new
+    labels afresh, so that their codes do not depend on the order in which they came. Only forecasts
+    that changed are written.
     """
     history, folder = History(spark, data_dir, rules), work_folder(spark, output_dir)
     sales, saved = SalesStore(history, folder), ModelStore(spark, models_dir or f"{folder}/models")
@@ -59,15 +60,13 @@ def stream_forecast_refresh(
     models, forecast = saved.load(), KeyedTable(spark, f"{folder}/live_forecast", SERIES)
 
     def scores() -> DataFrame:
-        current = sales.sales()
-        recent, knowing = side_by_side(spark, lambda: recent_history(current), lambda: models.knowing(current))
-        return next_deliveries(recent, knowing, calendar)
+        return next_deliveries(sales.recent_history(), models.knowing(sales.label_days()), calendar)
 
     def apply(lines: DataFrame, tag: str) -> None:
-        if not forecast.holds(tag):
+        if forecast.last_tag() != tag:
             sales.merge(lines)
             forecast.upsert(scores().subtract(forecast.read()) if forecast.exists() else scores(), tag)
 
-    feed = stream_input(spark, data_dir, "movement_feed", files_per_batch)
+    feed = stream_input(spark, data_dir, "movement_feed", folder, files_per_batch)
     catch_up(feed, f"{forecast.path}_checkpoint", apply)
     return forecast.read_or_build(scores)

@@ -17,14 +17,17 @@ from loafcast.sources.tables import KeyedTable
 from loafcast.streaming.batches import catch_up
 
 
-def _delivery_stream(history: StreamedHistory) -> DataFrame:
+def _delivery_stream(
+    spark: SparkSession, data_dir: str, folder: str, files_per_batch: int | None, rules: SalesRules
+) -> DataFrame:
+    history = StreamedHistory(spark, data_dir, rules, state_dir=folder, files_per_batch=files_per_batch)
     return history.kept_lines(DELIVERY).select(*SERIES_DAY, "quantity", "loaded_at")
 
 
 def _fold_batch(
     table: KeyedTable, fold: Callable[[DataFrame, DataFrame], DataFrame], lines: DataFrame, tag: str
 ) -> None:
-    if table.holds(tag):
+    if table.last_tag() == tag:
         return
     days, stored = summaries.delivered_days(lines), table.read()
     if table.exists():
@@ -42,10 +45,10 @@ def stream_series_history(
     rules: SalesRules = BREAD,
 ) -> DataFrame:
     """Maintain `recent_days`, each series' newest 31 delivery days and the gaps between them."""
-    path = f"{work_folder(spark, output_dir)}/recent_days"
-    table = KeyedTable(spark, path, SERIES, summaries.RECENT_DAYS_SCHEMA)
-    stream = _delivery_stream(StreamedHistory(spark, data_dir, rules, files_per_batch))
-    catch_up(stream, f"{path}_checkpoint", partial(_fold_batch, table, summaries.fold_recent_days))
+    folder = work_folder(spark, output_dir)
+    table = KeyedTable(spark, f"{folder}/recent_days", SERIES, summaries.RECENT_DAYS_SCHEMA)
+    stream = _delivery_stream(spark, data_dir, folder, files_per_batch, rules)
+    catch_up(stream, f"{table.path}_checkpoint", partial(_fold_batch, table, summaries.fold_recent_days))
     return table.read()
 
 
@@ -62,11 +65,11 @@ def stream_supply_spells(
 
     A batch rewrites all spells of the series that it touches, as a late line may join two into one.
     """
-    path = f"{work_folder(spark, output_dir)}/supply_spells"
-    table = KeyedTable(spark, path, SERIES, summaries.SPELLS_SCHEMA)
-    stream = _delivery_stream(StreamedHistory(spark, data_dir, rules, files_per_batch))
+    folder = work_folder(spark, output_dir)
+    table = KeyedTable(spark, f"{folder}/supply_spells", SERIES, summaries.SPELLS_SCHEMA)
+    stream = _delivery_stream(spark, data_dir, folder, files_per_batch, rules)
     fold = partial(summaries.fold_spells, longest_pause=longest_pause)
-    catch_up(stream, f"{path}_checkpoint", partial(_fold_batch, table, fold))
+    catch_up(stream, f"{table.path}_checkpoint", partial(_fold_batch, table, fold))
     return table.read()
 
 
@@ -87,6 +90,6 @@ def stream_frequent_series(
         _fold_batch(known, partial(summaries.fold_known_dates, needed=needed), lines, tag)
         eligible.upsert(summaries.eligible(known.read_tagged(tag), needed), tag)
 
-    stream = _delivery_stream(StreamedHistory(spark, data_dir, rules, files_per_batch))
+    stream = _delivery_stream(spark, data_dir, folder, files_per_batch, rules)
     catch_up(stream, f"{known.path}_checkpoint", apply)
     return eligible.read()

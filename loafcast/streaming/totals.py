@@ -1,4 +1,10 @@
-"""Streams that keep running totals. Spark holds the totals as state and pre-aggregates each batch."""
+"""Streams that keep running totals. Each batch is summed before any shuffle.
+
+Totals per product or per shop are the stream's state. Those per series and day, or per line, are as
+many as the history, so they live in a table stored by month, of which a batch reads only its own.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +12,12 @@ from pyspark.sql import functions as F
 from loafcast.history import StreamedHistory
 from loafcast.operators import sales
 from loafcast.operators.joins import lookup
-from loafcast.operators.movements import repeated_lines, valid_lines
+from loafcast.operators.movements import line_counts, repeated_lines, valid_lines
 from loafcast.operators.returns import return_rate_windows
 from loafcast.session import work_folder
 from loafcast.settings import BREAD, DELIVERY, LINE_FIELDS, SERIES_DAY, SalesRules
-from loafcast.streaming.batches import upsert_aggregate
+from loafcast.sources.tables import KeyedTable, MonthlyTable
+from loafcast.streaming.batches import add_to_totals, catch_up, upsert_aggregate
 
 
 def stream_daily_totals(
@@ -22,7 +29,8 @@ def stream_daily_totals(
     rules: SalesRules = BREAD,
 ) -> DataFrame:
     """Maintain `product_totals`, the pieces of each product that were delivered on each day."""
-    history, keys = StreamedHistory(spark, data_dir, rules, files_per_batch), ["product_id", "date"]
+    folder, keys = work_folder(spark, output_dir), ["product_id", "date"]
+    history = StreamedHistory(spark, data_dir, rules, state_dir=folder, files_per_batch=files_per_batch)
     measures = {"line_count": F.count("*"), "delivered": F.sum("quantity"), "last_loaded_at": F.max("loaded_at")}
 
     def with_category(changed: DataFrame) -> DataFrame:
@@ -31,7 +39,7 @@ def stream_daily_totals(
 
     lines = history.kept_lines(DELIVERY)
     totals = lines.groupBy(*keys).agg(*[value.alias(name) for name, value in measures.items()])
-    return upsert_aggregate(totals, f"{work_folder(spark, output_dir)}/product_totals", keys, with_category)
+    return upsert_aggregate(totals, f"{folder}/product_totals", keys, with_category)
 
 
 def stream_daily_sales(
@@ -44,17 +52,20 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Maintain `live_sales`, the daily net sales of series of any length, from both streams of lines.
 
-    The state holds each day's totals as booked. Corrections apply afterwards, to whole days, so a
+    The table holds each day's totals as booked. Corrections apply afterwards, to whole days, so a
     return counts whether it comes before its delivery or months after it.
     """
-    history = StreamedHistory(spark, data_dir, rules, files_per_batch)
+    folder = work_folder(spark, output_dir)
+    lines = StreamedHistory(spark, data_dir, rules, state_dir=folder, files_per_batch=files_per_batch).kept_lines()
+    net_sales = partial(sales.with_net_sales, rules=rules)
+    table = MonthlyTable(spark, f"{folder}/live_sales", SERIES_DAY, net_sales(sales.daily_totals(lines)).schema)
+    combiners = {"category_description": F.max, "deliveries": F.sum, "booked_returns": F.sum}
 
-    def net_sales(changed: DataFrame) -> DataFrame:
-        days = lookup(sales.delivery_days(changed), history.products, ["product_id"], "left")
-        return sales.with_net_sales(days, rules).select(*sales.SALES_COLUMNS)
+    def apply(batch: DataFrame, tag: str) -> None:
+        add_to_totals(table, sales.daily_totals(batch), combiners, tag, net_sales)
 
-    totals = sales.daily_totals(history.kept_lines(), keys=SERIES_DAY)
-    return upsert_aggregate(totals, f"{work_folder(spark, output_dir)}/live_sales", SERIES_DAY, net_sales)
+    catch_up(lines.drop("loaded_at", "product_name"), f"{table.path}_checkpoint", apply)
+    return sales.delivery_days(table.read()).select(*sales.SALES_COLUMNS)
 
 
 def stream_return_rate_windows(
@@ -68,8 +79,9 @@ def stream_return_rate_windows(
     rules: SalesRules = BREAD,
 ) -> DataFrame:
     """Maintain `return_rates`, each shop's booked return rate in sliding windows, and flag the high ones."""
-    lines = StreamedHistory(spark, data_dir, rules, files_per_batch).kept_lines()
-    path, keys = f"{work_folder(spark, output_dir)}/return_rates", ["delivery_point_id", "window_start"]
+    folder = work_folder(spark, output_dir)
+    lines = StreamedHistory(spark, data_dir, rules, state_dir=folder, files_per_batch=files_per_batch).kept_lines()
+    path, keys = f"{folder}/return_rates", ["delivery_point_id", "window_start"]
     return upsert_aggregate(return_rate_windows(lines, weeks, alert_percent), path, keys)
 
 
@@ -77,6 +89,16 @@ def stream_repeated_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain `repeated_lines`, the valid delivery lines that came more than once, however far apart."""
-    lines = StreamedHistory(spark, data_dir, files_per_batch=files_per_batch).lines(DELIVERY)
-    path = f"{work_folder(spark, output_dir)}/repeated_lines"
-    return upsert_aggregate(repeated_lines(valid_lines(lines)), path, LINE_FIELDS)
+    folder = work_folder(spark, output_dir)
+    history = StreamedHistory(spark, data_dir, state_dir=folder, files_per_batch=files_per_batch)
+    lines = valid_lines(history.lines(DELIVERY))
+    counts = MonthlyTable(spark, f"{folder}/line_counts", LINE_FIELDS, line_counts(lines).schema)
+    repeated = KeyedTable(spark, f"{folder}/repeated_lines", LINE_FIELDS, repeated_lines(line_counts(lines)).schema)
+    combiners = {"copies": F.sum, "first_loaded_at": F.min, "last_loaded_at": F.max}
+
+    def apply(batch: DataFrame, tag: str) -> None:
+        add_to_totals(counts, line_counts(batch), combiners, tag)
+        repeated.upsert(repeated_lines(counts.read_tagged(tag)), tag)
+
+    catch_up(lines, f"{counts.path}_checkpoint", apply)
+    return repeated.read()

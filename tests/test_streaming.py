@@ -3,8 +3,10 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from loafcast.sources.inputs import InputError
 from loafcast.streaming import feed, series, totals
 from loafcast.streaming.batches import STATE_SETTINGS
 from tests import samples
@@ -62,3 +64,13 @@ def test_a_table_in_a_single_file_streams_and_leaves_the_session_as_it_was(spark
     assert_matches_definition(result, "stream_daily_totals", data_root / "sf0.001")
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == before
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize(("column", "problem"), [("pieces", "is absent"), ("quantity", "is string, not double")])
+def test_one_file_of_the_wrong_shape_stops_a_stream_before_any_is_consumed(spark, tmp_path, column, problem):
+    lines = samples.table_of("deliveries", samples.patterned_deliveries()[:2])
+    data = samples.write_tables(tmp_path / "da ta", deliveries=lines)
+    samples.write_tables(data, deliveries=lines.set_column(4, column, pa.array(["1", "2"])))
+    with pytest.raises(InputError, match=f"column quantity {problem}.*part1"):
+        totals.stream_repeated_lines(spark, data, tmp_path / "output")
+    assert not (tmp_path / "output").exists()

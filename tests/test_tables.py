@@ -2,12 +2,13 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
-from loafcast.session import shared_folder, work_folder
-from loafcast.sources.tables import KeyedTable, RunTable, Table
+from loafcast.session import keep_partitioned, materialize, releases_scratch, shared_folder, work_folder
+from loafcast.sources import filesystem, tables
+from loafcast.sources.tables import KeyedTable, MonthlyTable, RunTable, Table
 from tests.support import assert_same_rows, rows_frame, stopping_at
 
 SCHEMA = "key string, value int"
@@ -51,6 +52,50 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path)
     assert_same_rows(table.upserted_since(table.writes()[0]), [("a", 6), ("b", 4), ("b", 5), ("c", 7)])
 
 
+def test_a_row_of_just_a_key_deletes_it(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    for batch in ([("a", 1), ("b", 2)], [("a", None)]):
+        table.upsert(rows_frame(spark, batch, SCHEMA))
+    assert_same_rows(table.read(), [("b", 2)])
+
+
+def test_only_the_crowded_months_are_compacted(spark, tmp_path):
+    schema, may, june = "date date, value int", date(2021, 5, 31), date(2021, 6, 30)
+    table = MonthlyTable(spark, tmp_path, ["date"], schema, compact_after=2)
+    for batch in ([(may, 0), (june, 0), (june.replace(day=1), 9)], [(june, 1)], [(june, 2)], [], [(june, 3)]):
+        table.upsert(rows_frame(spark, batch, schema))
+
+    assert_same_rows(table.read(), [(may, 0), (june.replace(day=1), 9), (june, 3)])
+    assert_same_rows(table.read({"2021-05", "2030-01"}), [(may, 0)])
+    assert [path.name for path in tmp_path.glob("*/*-full/month=*")] == ["month=2021-06"]
+
+
+def test_an_upsert_looks_only_at_the_newest_writes(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], SCHEMA)
+    for number in range(1, 1000):
+        past = tmp_path / f"{number // tables.WRITES_PER_SHELF:04d}" / f"{number:06d}-full"
+        past.mkdir(parents=True)
+        (past / "_SUCCESS").touch()
+    table.upsert(rows_frame(spark, [("a", 1)], SCHEMA), "batch0")
+    with patch.object(filesystem, "list_names", wraps=filesystem.list_names) as listing:
+        table.upsert(rows_frame(spark, [("a", 2)], SCHEMA), "batch1")
+        assert_same_rows(table.read(), [("a", 2)])
+    assert len({call.args[1] for call in listing.call_args_list}) == 2
+
+
+def test_a_job_releases_its_own_scratch_and_caches_but_not_its_input(spark):
+    made = []
+
+    @releases_scratch
+    def job(rows):
+        made.extend([materialize(rows), keep_partitioned(rows)])
+        return made[0].union(made[1])
+
+    given = materialize(rows_frame(spark, [("a", 1)], SCHEMA))
+    assert_same_rows(job(given).union(given), [("a", 1)] * 3)
+    assert not filesystem.exists(spark, made[0].inputFiles()[0]) and not made[1].is_cached
+
+
 def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     schema, may, june = "as_of date, value int", date(2021, 5, 31), date(2021, 6, 30)
     table = RunTable(spark, tmp_path, schema)
