@@ -26,8 +26,7 @@ def load_movements(
     tables = {
         "kept_deliveries": history.kept_lines(DELIVERY).select(*columns),
         "kept_returns": history.kept_lines(RETURN).select(*columns),
-        "quarantine": history.undated_lines(),
-        "conflicting_products": history.conflicting_products(),
+        **{name: rows() for name, rows in history.set_aside().items()},
     }
     writes = [partial(Table(spark, f"{folder}/{name}").replace, rows) for name, rows in tables.items()]
     deliveries, returns, *_ = side_by_side(spark, *writes)
@@ -59,11 +58,16 @@ def daily_sales_from_files(
     *,
     rules: SalesRules = BREAD,
     date_format: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Do `prepare_daily_sales` straight from the source system's three text files in `data_dir`.
 
+    Records with an unclosed quote or the wrong number of fields go to `broken_records`. Set
+    `multi_line` only if quoted fields hold line breaks, as each file is then read by a single task.
+
     Raises:
-        InputError: If a file is absent, or the catalog's header lacks a needed column.
+        InputError: If a file is absent, the catalog's header lacks a needed column, or an unclosed
+            quote would swallow other records.
     """
     history = ExportedHistory(
         spark,
@@ -73,8 +77,11 @@ def daily_sales_from_files(
         returns_file=returns_file,
         catalog_file=catalog_file,
         date_format=date_format,
+        multi_line=multi_line,
     )
-    return _store_daily_sales(history, output_dir)
+    folder = work_folder(spark, output_dir)
+    Table(spark, f"{folder}/broken_records").replace(history.broken_records())
+    return _store_daily_sales(history, folder)
 
 
 def read_movement_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

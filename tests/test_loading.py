@@ -7,10 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from loafcast.history import History
 from loafcast.plans import loading
+from loafcast.plans.features import holiday_calendar
+from loafcast.session import setting
 from loafcast.settings import SERIES_DAY, SalesRules
 from loafcast.sources.inputs import InputError
 from loafcast.sources.tables import Table
+from loafcast.sources.text_files import read_movements
 from tests import samples
 from tests.support import assert_matches_definition, assert_same_rows, defined_frame, rows_of, stored
 
@@ -58,10 +62,50 @@ def test_text_files_give_the_same_sales_as_tables(spark, dirty_dir, tmp_path):
         records = [list(row.values())[:5] for row in table.to_pylist()]
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
             csv.writer(file, delimiter=delimiter).writerows(header + records)
-    result = loading.daily_sales_from_files(spark, str(tmp_path), "deliveries", "product_returns", "product_catalog")
+    names = ("deliveries", "product_returns", "product_catalog")
+    result = loading.daily_sales_from_files(spark, str(tmp_path), *names, multi_line=True)
     assert_matches_definition(result, "prepare_daily_sales", dirty_dir)
 
 
+def test_a_stray_quote_costs_only_its_own_line_and_the_file_still_splits(spark, exports, tmp_path):
+    good = [f"C1|{point}|2018-01-03|A10|1" for point in ['Shop 5"', '"a|""b"', "#\r", *range(997)]]
+    broken = ['C1|"open|2018-01-03|A10|1', "C1|2018-01-03|A10|1", "C1|7|2018-01-03|A10|1|2"]
+    (exports / "deliveries.csv").write_text("\n".join([*good[:100], *broken, *good[100:]]))
+    sales = loading.daily_sales_from_files(spark, str(exports), output_dir=tmp_path, rules=EVERY_SERIES)
+
+    assert {row.delivery_point_id for row in sales.collect()} == {'Shop 5"', 'a|"b', "#\r", *map(str, range(997))}
+    assert_same_rows(stored(spark, tmp_path, "broken_records").select("broken_record"), zip(broken))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+        assert read_movements(spark, str(exports / "deliveries.csv")).rdd.getNumPartitions() > 4
+
+
+def test_with_quoted_line_breaks_a_stray_quote_is_refused_and_other_faults_are_set_aside(spark, exports):
+    file = exports / "deliveries.csv"
+    file.write_text('C1|"a\nb"|2018-01-03|A10|1\nC1|7|2018-01-03|A10|1|2\nC1|7|2018\n')
+    records = read_movements(spark, str(file), multi_line=True).select("delivery_point_id", "broken_record")
+    assert_same_rows(records, [("a\nb", None), ("7", "C1|7|2018-01-03|A10|1|2"), ("7", "C1|7|2018")])
+
+    for later in ("", 'C1|Shop 5"|2018-01-03|A10|1\n', 'C1|"7"|2018-01-03|A10|1\n'):
+        file.write_text(f'C1|"open|2018-01-03|A10|1\n{later}{DELIVERIES}')
+        with pytest.raises(InputError, match="never closed"):
+            read_movements(spark, str(file), multi_line=True)
+
+
+def test_a_catalog_with_an_unclosed_quote_is_refused(spark, exports):
+    (exports / "catalog.csv").write_text(CATALOG.replace("Sliced rye", '"Sliced rye'))
+    with pytest.raises(InputError, match="never closed"):
+        loading.daily_sales_from_files(spark, str(exports))
+
+
+def test_holidays_come_from_a_stored_calendar_or_the_rules_or_are_built_in(spark, data_root, tmp_path):
+    built_in = History(spark, str(tmp_path)).calendar.drop("holiday_name")
+    assert_same_rows(built_in, History(spark, str(data_root / "sf0.001")).calendar.drop("holiday_name"))
+
+    elsewhere = samples.write_tables(tmp_path / "rules", holiday_rules=[(1, "Bread Day", 10, 16, None, False)])
+    holiday_calendar(spark, elsewhere, tmp_path)
+    assert_same_rows(History(spark, str(tmp_path)).calendar.groupBy("holiday_name").count(), [("Bread Day", 200)])
+
+
 def test_an_absent_file_or_column_is_named_in_the_error(spark, exports):
     with pytest.raises(InputError, match="elsewhere.csv does not exist"):
         loading.daily_sales_from_files(spark, str(exports), returns_file="elsewhere.csv")
