@@ -1,39 +1,34 @@
 """Boosted regression trees under squared or Tweedie loss, fitted by MLlib over all rows.
 
-MLlib has no Tweedie objective, so that loss is minimised by Newton's method in function space
-(Friedman, Hastie and Tibshirani 2000; Yang, Qian and Zou 2018): each step is a weighted
-least-squares problem, which MLlib's boosting solves with its share of the trees.
+MLlib has no Tweedie objective, so that loss is minimised by Newton boosting (Friedman, Hastie and
+Tibshirani 2000; Yang, Qian and Zou 2018). Before every tree the gradient and curvature are renewed,
+an MLlib tree solves the weighted least-squares problem that they pose, and the learning rate shrinks it.
 """
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, pairwise
+from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loafcast.functions.numbers import sum_across
-from loafcast.models.grid import QUICK, SQUARED, TWEEDIE, TreeSettings
-from loafcast.session import cached
+from loafcast.models.grid import DEFAULT, SQUARED, TWEEDIE, TreeSettings
+from loafcast.session import cached, latest_copy
 
 TWEEDIE_POWER = 1.5
-
-# The share of all trees that has been grown after each Newton step. The first steps move far and
-# need few trees. A step costs as much to set up as several trees, and three are enough, because at
-# this power each one cuts an error e in the log of the mean to about e^3 / 12.
-NEWTON_SCHEDULE = (1 / 16, 1 / 4, 1)
-
 MIN_ROWS_PER_LEAF = 20
 SPLIT_CANDIDATES = 64
 SEED = 7
 
-# Below this many rows, scheduling a task for every tree level costs more than its work.
-MIN_ROWS_PER_TASK = 64_000
+# Tweedie boosting stores the rows' scores after this many trees, so no round applies more than these.
+TREES_PER_STORED_SCORE = 50
 
 VECTOR = "_features"
+SCORE = "_score"
 
 
 @dataclass(frozen=True)
@@ -42,101 +37,141 @@ class Booster:
 
     Attributes:
         features: The columns that it reads, in order.
-        parts: MLlib ensembles whose outputs add up to the score. There are none if the training
-            rows held nothing to learn from.
+        trees: The ensemble whose output is the score; None if the training rows held nothing to learn from.
         training_rows: How many rows it was fitted on.
         mean_label: Their mean label, which is the plainest prediction to compare it with.
     """
 
     features: tuple[str, ...]
     settings: TreeSettings
-    parts: tuple[GBTRegressionModel, ...]
+    trees: GBTRegressionModel | None
     training_rows: int
     mean_label: float | None
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the prediction as column `name`. A model without parts predicts for no row."""
-        if not self.parts:
+        """Add the prediction as column `name`. A model without trees predicts for no row."""
+        if self.trees is None:
             return rows.limit(0).withColumn(name, F.lit(None).cast("double"))
-        scored = self.with_score(self.with_vector(rows))
-        return scored.withColumn(name, self.from_score(F.col("_score"))).drop(VECTOR, "_score")
-
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the features as the vector that the parts read. Codes count as plain numbers."""
-        values = ", ".join(f"double({name})" for name in self.features)
-        return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
-
-    def with_score(self, rows: DataFrame) -> DataFrame:
-        """Add `_score`, the parts' summed output, to rows that have the vector."""
-        for part in self.parts:
-            rows = part.transform(rows)
-        outputs = [part.getPredictionCol() for part in self.parts]
-        return rows.withColumn("_score", sum_across(map(F.col, outputs))).drop(*outputs)
+        if VECTOR not in rows.columns:
+            return self.predict(with_vector(rows, self.features), name).drop(VECTOR)
+        return self.trees.transform(rows).withColumn(name, self.from_score(F.col(SCORE))).drop(SCORE)
 
     def from_score(self, score: Column) -> Column:
         """Turn a score into a prediction. Under Tweedie loss the score is its logarithm."""
         return F.exp(score) if self.settings.objective == TWEEDIE else score
 
+    def first(self, count: int) -> Self:
+        """The model that the same fit would have given with only `count` trees."""
+        shorter = replace(self, settings=replace(self.settings, n_estimators=count))
+        if self.trees is None or count == self.settings.n_estimators:
+            return shorter
+        return replace(shorter, trees=_ensemble(self.trees.trees[:count], self.trees.treeWeights[:count]))
+
 
-def fit(rows: DataFrame, features: Sequence[str], label: str, settings: TreeSettings = QUICK) -> Booster:
+def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features as the vector that the trees read. Codes count as plain numbers."""
+    values = ", ".join(f"double({name})" for name in features)
+    return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
+
+
+def fit(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: TreeSettings = DEFAULT,
+    on_deviance: Callable[[float], None] | None = None,
+) -> Booster:
     """Fit one model on all rows. Tweedie loss is undefined for negative labels, and leaves those rows out.
 
-    Pass a stored table: the rows' plan is sent to the executors again with every tree level.
+    Pass a stored table: the rows' plan is sent to the executors again with every tree level. Rows
+    that several fits share can be cached `with_vector` beforehand. Their partitions are used as they are.
+
+    Args:
+        on_deviance: Is told the mean training deviance after each tree of a Tweedie fit.
     """
     if settings.objective not in (SQUARED, TWEEDIE):
         raise ValueError(f"Unknown objective {settings.objective!r}; use {SQUARED!r} or {TWEEDIE!r}.")
+    if VECTOR in rows.columns:
+        return _fit_vectors(rows, features, label, settings, on_deviance)
+    with cached(with_vector(rows, features).select(VECTOR, label)) as vectors:
+        return _fit_vectors(vectors, features, label, settings, on_deviance)
+
+
+def _fit_vectors(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: TreeSettings,
+    on_deviance: Callable[[float], None] | None,
+) -> Booster:
     tweedie = settings.objective == TWEEDIE
-    labelled = rows.withColumn("_label", F.col(label).cast("double"))
+    examples = rows.select(VECTOR, F.col(label).cast("double").alias("label"))
     if tweedie:
-        labelled = labelled.where(F.col("_label") >= 0)
-    count, mean = labelled.agg(F.count("*"), F.avg("_label")).first()
-    model = Booster(tuple(features), settings, (), count, mean)
+        examples = examples.where("label >= 0")
+    count, mean = examples.agg(F.count("*"), F.avg("label")).first()
     if count == 0 or (tweedie and mean == 0):
-        return model
-    with cached(model.with_vector(labelled).select(VECTOR, "_label")) as vectors:
-        examples = vectors.coalesce(math.ceil(count / MIN_ROWS_PER_TASK))
-        if tweedie:
-            return _fit_tweedie(model, examples)
-        return replace(model, parts=(_regressor(model, settings.n_estimators, "_label").fit(examples),))
-
-
-def _regressor(model: Booster, trees: int, label: str) -> GBTRegressor:
-    """The estimator for a model's next part.
-
-    MLlib fits each tree after the first to twice the residual, so its step is half the learning rate.
-    It draws the share of features anew for each split rather than for each tree.
-    """
-    settings = model.settings
-    return GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol=label,
-        predictionCol=f"_part_{len(model.parts)}",
-        maxIter=trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate / 2,
-        featureSubsetStrategy="all" if settings.colsample_bytree >= 1 else str(settings.colsample_bytree),
-        minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        maxBins=SPLIT_CANDIDATES,
-        seed=SEED + len(model.parts),
-    )
-
-
-def _fit_tweedie(model: Booster, examples: DataFrame) -> Booster:
-    """Take Newton steps from the log of the mean label, which the first part absorbs."""
-    score, start = F.col("_score"), math.log(model.mean_label)
-    fitted_term = F.exp((2 - TWEEDIE_POWER) * score)
-    label_term = F.col("_label") * F.exp((1 - TWEEDIE_POWER) * score)
-    curvature = (2 - TWEEDIE_POWER) * fitted_term + (TWEEDIE_POWER - 1) * label_term
-    step = (label_term - fitted_term) / curvature
-
-    scored, goal = examples.withColumn("_score", F.lit(start)), step + start
-    grown = sorted({0, *(math.ceil(share * model.settings.n_estimators) for share in NEWTON_SCHEDULE)})
-    for before, after in pairwise(grown):
-        problem = scored.withColumns({"_goal": goal, "_weight": curvature})
-        part = _regressor(model, after - before, "_goal").setWeightCol("_weight").fit(problem)
-        model = replace(model, parts=(*model.parts, part))
-        scored, goal = model.with_score(examples), step
-    return model
+        trees = None
+    elif tweedie:
+        trees = _boost_tweedie(examples, math.log(mean), settings, on_deviance)
+    else:
+        # MLlib fits each tree after the first to twice the residual, so its step is half the learning rate.
+        boosted = GBTRegressor(maxIter=settings.n_estimators, stepSize=settings.learning_rate / 2, seed=SEED)
+        trees = boosted.setParams(**_tree_options(settings)).fit(examples)
+    return Booster(tuple(features), settings, trees, count, mean)
+
+
+def _tree_options(settings: TreeSettings) -> dict:
+    """MLlib draws the share of features anew for each split rather than for each tree."""
+    return {
+        "featuresCol": VECTOR,
+        "predictionCol": SCORE,
+        "maxDepth": settings.depth,
+        "featureSubsetStrategy": "all" if settings.colsample_bytree >= 1 else str(settings.colsample_bytree),
+        "minInstancesPerNode": MIN_ROWS_PER_LEAF,
+        "maxBins": SPLIT_CANDIDATES,
+    }
+
+
+def _boost_tweedie(
+    examples: DataFrame, start: float, settings: TreeSettings, on_deviance: Callable[[float], None] | None
+) -> GBTRegressionModel:
+    """Take one shrunken Newton step per tree from the score `start`, which the first tree absorbs."""
+    low, high = 1 - TWEEDIE_POWER, 2 - TWEEDIE_POWER
+    fitted_term, label_term = F.exp(high * F.col("so_far")), F.col("label") * F.exp(low * F.col("so_far"))
+    curvature = high * fitted_term - low * label_term
+    step = settings.learning_rate * (label_term - fitted_term) / curvature
+    deviance = 2 * (fitted_term / high - label_term / low + F.pow("label", high) / (low * high))
+    # A forest of one tree on all rows is a plain tree that can draw a share of the features.
+    learner = RandomForestRegressor(numTrees=1, bootstrap=False, weightCol="weight", **_tree_options(settings))
+
+    trees, stored_trees = [], 0
+    stored = scored = examples.withColumn("so_far", F.lit(0.0))
+    with latest_copy(examples.sparkSession) as renew:
+        for number in range(settings.n_estimators):
+            rows, goal = (scored, step) if trees else (scored.withColumn("so_far", F.lit(start)), step + start)
+            problem = rows.select(VECTOR, goal.alias("label"), curvature.alias("weight"))
+            trees += learner.setSeed(SEED + number).fit(problem).trees
+            newer = _ensemble(trees[stored_trees:], [1.0] * (len(trees) - stored_trees))
+            scored = newer.transform(stored).withColumn("so_far", F.col("so_far") + F.col(SCORE)).drop(SCORE)
+            if on_deviance:
+                on_deviance(scored.agg(F.avg(deviance)).first()[0])
+            if len(trees) % TREES_PER_STORED_SCORE == 0 and len(trees) < settings.n_estimators:
+                stored = scored = renew(scored)
+                stored_trees = len(trees)
+    return _ensemble(trees, [1.0] * len(trees))
+
+
+def _ensemble(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
+    """Make one MLlib model of separate trees. PySpark does not wrap this constructor of the JVM class."""
+    gateway = SparkSession.active().sparkContext._gateway
+    package = "org.apache.spark.ml.regression"
+    members = gateway.new_array(getattr(gateway.jvm, f"{package}.DecisionTreeRegressionModel"), len(trees))
+    factors = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(zip(trees, weights)):
+        members[place], factors[place] = tree._java_obj, weight
+    build = getattr(gateway.jvm, f"{package}.GBTRegressionModel")
+    model = GBTRegressionModel(build(f"trees_{uuid.uuid4().hex}", members, factors, trees[0].numFeatures))
+    return model.setFeaturesCol(VECTOR).setPredictionCol(SCORE)
 
 
 def absolute_error(label: str, prediction: Column | float | None) -> Column:
@@ -144,26 +179,11 @@ def absolute_error(label: str, prediction: Column | float | None) -> Column:
     return F.avg(F.abs(F.col(label) - F.lit(prediction).cast("double")))
 
 
-def mean_absolute_error(model: Booster, rows: DataFrame, label: str) -> float | None:
-    """The model's error on the rows, unrounded; None if it predicts for none of them."""
-    return model.predict(rows).agg(absolute_error(label, F.col("prediction"))).first()[0]
-
+def errors_by_length(model: Booster, rows: DataFrame, label: str, counts: Sequence[int]) -> list[float | None]:
+    """The mean absolute error of the model's first so many trees, for each count, from one pass over the rows.
 
-def tweedie_deviances(model: Booster, rows: DataFrame, label: str) -> list[float]:
-    """A Tweedie model's mean deviance after each of its trees, from one pass over the rows."""
-    scored, outputs = model.with_vector(rows.where(F.col(label) >= 0)).select(label, VECTOR), []
-    for part in model.parts:
-        for tree, weight in zip(part.trees, part.treeWeights):
-            name = f"_tree_{len(outputs)}"
-            scored = tree.setFeaturesCol(VECTOR).setPredictionCol(name).transform(scored)
-            outputs.append(f"{weight}D * {name}")
-    if not outputs:
-        return []
-    low, high = 1 - TWEEDIE_POWER, 2 - TWEEDIE_POWER
-
-    def deviance(score: Column) -> Column:
-        loss = F.exp(high * score) / high - F.col(label) * F.exp(low * score) / low
-        return F.avg(2 * (loss + F.pow(label, high) / (low * high)))
-
-    scores = accumulate(outputs, "{} + {}".format)
-    return list(scored.agg(*[deviance(F.expr(score)) for score in scores]).first())
+    Predictions are unrounded. An error is None if the model predicts for no row.
+    """
+    for count in counts:
+        rows = model.first(count).predict(rows, f"after_{count}")
+    return list(rows.agg(*[absolute_error(label, F.col(f"after_{count}")) for count in counts]).first())

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from loafcast.models import boosting
 from loafcast.models.grid import TreeSettings
 
-# The spread is a smoother function of the features than the sale, and needs fewer trees.
-SPREAD_SETTINGS = TreeSettings(max_depth=4, num_leaves=16, learning_rate=0.5, n_estimators=4)
-
 # No spread is taken to be below this many pieces, so that misses can be divided by it.
 LEAST_SPREAD = 0.1
 
@@ -47,6 +44,6 @@ def fit_cover(
     miss = F.col(label) - F.col("centre")
     centre = boosting.fit(rows, features, label, settings)
     misses = centre.predict(rows, "centre").withColumn("miss", F.abs(miss))
-    spread = boosting.fit(misses, [*features, "centre"], "miss", SPREAD_SETTINGS)
+    spread = boosting.fit(misses, [*features, "centre"], "miss", settings)
     margin = _with_estimates(rows, centre, spread).agg(F.percentile_approx(miss / F.col("spread"), level))
     return CoverModel(centre, spread, margin.first()[0])

@@ -51,6 +51,6 @@ def predict_newest_sales(
     known = rows.where(~F.col("held_out")).withColumn("offset", F.col("sale") - F.col("recent_mean"))
     model = boosting.fit(known, features, "offset", settings)
     newest = rows.where("held_out")
-    offsets = model.predict(newest, "offset") if model.parts else newest.withColumn("offset", F.lit(0.0))
+    offsets = model.predict(newest, "offset") if model.trees else newest.withColumn("offset", F.lit(0.0))
     prediction = F.col("recent_mean") + F.col("offset")
     return offsets.select(*SERIES_DAY, "history_rows", "sale", prediction.alias("prediction"))

@@ -19,7 +19,7 @@ from loafcast.sources.tables import Table
 
 _DICTIONARIES_SCHEMA = "dimension string, label string, code int"
 _MANIFEST_SCHEMA = (
-    "model string, version string, parts int, features array<string>, training_rows bigint, "
+    "model string, version string, has_trees boolean, features array<string>, training_rows bigint, "
     f"mean_label double, {PARAMETERS_SCHEMA}"
 )
 STORE_SCHEMA = f"{SCHEMAS['stored_parameters']}, search_id bigint, candidate_no int, mean_mae double"
@@ -60,13 +60,13 @@ class ModelStore:
         writes = [partial(models.dictionaries.write.parquet, f"{self.folder}/{version}/dictionaries")]
         entries = []
         for name, booster in models.boosters.items():
-            for number, part in enumerate(booster.parts):
-                writes.append(partial(part.save, self._part_path(version, name, number)))
+            if booster.trees is not None:
+                writes.append(partial(booster.trees.save, f"{self.folder}/{version}/{name}"))
             entries.append(
                 {
                     "model": name,
                     "version": version,
-                    "parts": len(booster.parts),
+                    "has_trees": booster.trees is not None,
                     "features": booster.features,
                     "training_rows": booster.training_rows,
                     "mean_label": booster.mean_label,
@@ -81,23 +81,21 @@ class ModelStore:
         entries = self._entries()
 
         def booster(entry: Row) -> Booster:
-            paths = [self._part_path(entry.version, entry.model, number) for number in range(entry.parts)]
-            parts = tuple(for_each(self.spark, GBTRegressionModel.load, paths))
+            trees = GBTRegressionModel.load(f"{self.folder}/{entry.version}/{entry.model}") if entry.has_trees else None
             settings = TreeSettings.from_row(entry)
-            return Booster(tuple(entry.features), settings, parts, entry.training_rows, entry.mean_label)
+            return Booster(tuple(entry.features), settings, trees, entry.training_rows, entry.mean_label)
 
         boosters = dict(zip([entry.model for entry in entries], for_each(self.spark, booster, entries)))
         dictionaries = f"{self.folder}/{entries[0].version}/dictionaries"
         return Models(boosters, self.spark.read.schema(_DICTIONARIES_SCHEMA).parquet(dictionaries))
 
     def nodes(self, name: str) -> list[Row]:
-        """The tree nodes of a saved model as MLlib stores them, each with its `part` and `tree`."""
+        """The tree nodes of a saved model as MLlib stores them, each with its `tree`."""
         entry = next(entry for entry in self._entries() if entry.model == name)
-        nodes = []
-        for number in range(entry.parts):
-            saved = self.spark.read.parquet(f"{self._part_path(entry.version, name, number)}/data")
-            nodes += saved.select(F.lit(number).alias("part"), F.col("treeID").alias("tree"), "nodeData.*").collect()
-        return nodes
+        if not entry.has_trees:
+            return []
+        saved = self.spark.read.parquet(f"{self.folder}/{entry.version}/{name}/data")
+        return saved.select(F.col("treeID").alias("tree"), "nodeData.*").collect()
 
     def _entries(self) -> list[Row]:
         entries = self.manifest.read().collect()
@@ -105,9 +103,6 @@ class ModelStore:
             raise FileNotFoundError(f"No models have been saved in {self.folder}.")
         return entries
 
-    def _part_path(self, version: str, name: str, part: int) -> str:
-        return f"{self.folder}/{version}/{name}/part{part}"
-
 
 class ParameterStore:
     """The append-only table of the parameters that searches have chosen."""

@@ -1,5 +1,6 @@
 """Fitting, saving and explaining single models, on planted patterns."""
 
+import math
 from dataclasses import replace
 from itertools import pairwise
 
@@ -49,24 +50,50 @@ def test_the_leaf_limit_caps_the_depth():
     assert [TreeSettings(6, leaves, 0.1, 1).depth for leaves in (10, 16, 17, 120)] == [4, 4, 5, 6]
 
 
-@pytest.mark.parametrize("objective", [SQUARED, TWEEDIE])
-def test_both_losses_find_each_groups_mean_with_the_given_trees(rows, boosters, objective):
-    booster = boosters[objective]
-    means = rows_of(booster.predict(rows).groupBy("level").avg("prediction"))
+def test_squared_loss_finds_each_groups_mean_with_the_given_trees(rows, boosters):
+    means = rows_of(boosters[SQUARED].predict(rows).groupBy("level").avg("prediction"))
     assert [mean for _, mean in means] == pytest.approx([1, 3, 9, 27], rel=0.001)
-    assert sum(part.getNumTrees for part in booster.parts) == SMALL.n_estimators
+    assert [booster.trees.getNumTrees for booster in boosters.values()] == [SMALL.n_estimators] * 2
+
+
+def test_every_tweedie_tree_is_a_fresh_newton_step_shrunk_by_the_rate(spark, monkeypatch):
+    def by_hand(label, rate, trees):
+        mean = 1000.5
+        for _ in range(trees):
+            mean *= math.exp(rate * 2 * (label - mean) / (label + mean))
+        return mean
+
+    def predictions(booster):
+        return [value for _, value in rows_of(booster.predict(rows).select("y", "prediction").distinct())]
+
+    monkeypatch.setattr(boosting, "TREES_PER_STORED_SCORE", 20)
+    rows = rows_frame(spark, [(0, 1.0), (1, 2000.0)] * 25, "level int, y double")
+    fast, slow = (
+        boosting.fit(rows, ["level"], "y", TreeSettings(1, 2, rate, trees, objective=TWEEDIE))
+        for rate, trees in ((0.3, 50), (0.01, 5))
+    )
+    assert predictions(fast) == pytest.approx([1, 2000], rel=0.001)
+    assert predictions(fast.first(23)) == pytest.approx([by_hand(label, 0.3, 23) for label in (1, 2000)])
+    assert predictions(slow) == pytest.approx([by_hand(label, 0.01, 5) for label in (1, 2000)])
+
+
+@pytest.mark.parametrize("objective", [SQUARED, TWEEDIE])
+def test_the_first_trees_of_a_model_are_the_shorter_model(rows, boosters, objective):
+    shorter = boosting.fit(rows, FEATURES, "y", replace(SMALL, objective=objective, n_estimators=2))
+    assert_same_rows(boosters[objective].first(2).predict(rows), shorter.predict(rows))
 
 
 def test_each_further_tree_takes_the_learning_rate_of_what_is_left(spark):
     corners = [(first, second, 100.0 * first + 10 * second) for first in (0, 1) for second in (0, 1)] * 25
     rows = rows_frame(spark, corners, "first int, second int, y double")
     booster = boosting.fit(rows, ["first", "second"], "y", TreeSettings(1, 2, 0.3, 3))
-    assert boosting.mean_absolute_error(booster, rows, "y") == pytest.approx(5 * 0.7**2)
+    assert boosting.errors_by_length(booster, rows, "y", [1, 2, 3]) == pytest.approx([5, 5 * 0.7, 5 * 0.7**2])
 
 
-def test_tweedie_deviance_falls_with_every_tree_to_that_of_the_predictions(rows, boosters):
-    deviances = boosting.tweedie_deviances(boosters[TWEEDIE], rows, "y")
-    final = boosters[TWEEDIE].predict(rows).selectExpr("avg(4 * pow(sqrt(y) - sqrt(prediction), 2) / sqrt(prediction))")
+def test_tweedie_deviance_falls_with_every_tree_to_that_of_the_predictions(rows):
+    deviances = []
+    booster = boosting.fit(rows, FEATURES, "y", replace(SMALL, objective=TWEEDIE), deviances.append)
+    final = booster.predict(rows).selectExpr("avg(4 * pow(sqrt(y) - sqrt(prediction), 2) / sqrt(prediction))")
 
     assert len(deviances) == SMALL.n_estimators
     assert all(later <= earlier + 1e-12 for earlier, later in pairwise(deviances))
@@ -96,7 +123,7 @@ def test_saved_models_come_back_unchanged_even_after_a_broken_save(spark, rows,
 
     assert_same_rows(loaded.dictionaries, dictionaries)
     for name, booster in boosters.items():
-        assert replace(loaded.boosters[name], parts=()) == replace(booster, parts=())
+        assert replace(loaded.boosters[name], trees=None) == replace(booster, trees=None)
         assert rows_of(loaded.boosters[name].predict(rows)) == rows_of(booster.predict(rows))
         first, second = feature_importance(name, loaded.boosters[name], store.nodes(name))
         assert (first["feature"], first["importance"], second["rank_no"]) == ("level", pytest.approx(1), 2)
