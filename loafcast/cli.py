@@ -32,6 +32,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if parameter.name == "now":
         return {"type": _converter(kind), "default": datetime.now(), "help": "default: the current time"}
+    if parameter.name == "run_times":
+        return {"type": datetime.fromisoformat, "nargs": "+", "default": [datetime.now()], "help": "default: now"}
     described = {"default": parameter.default, "help": "default: %(default)s"}
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction, **described}
