@@ -1,4 +1,4 @@
-"""Stored daily sales together with what it takes to turn them into model input."""
+"""Daily sales together with what it takes to turn them into model input."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from loafcast.history import History
 from loafcast.operators import features
 from loafcast.operators.dictionaries import build_dictionaries
-from loafcast.session import materialize, side_by_side
+from loafcast.session import keep_partitioned, materialize, side_by_side
 
 
 @dataclass
@@ -22,9 +22,12 @@ class Panel:
 
     @classmethod
     def of_sales(cls, sales: DataFrame, calendar: DataFrame | None = None) -> Self:
-        """Store the sales and encode them. Without a calendar, the panel serves the gap model only."""
-        stored = materialize(sales)
-        return cls(stored, materialize(build_dictionaries(stored)), calendar)
+        """Keep the sales, partitioned by series as the windows need them, and encode them.
+
+        Without a calendar, the panel serves the gap model only.
+        """
+        kept = keep_partitioned(sales)
+        return cls(kept, materialize(build_dictionaries(kept)), calendar)
 
     @classmethod
     def of(cls, history: History) -> Self:

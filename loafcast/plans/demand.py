@@ -8,6 +8,7 @@ from loafcast.history import History
 from loafcast.operators import demand, factors, sketches
 from loafcast.operators.movements import valid_lines
 from loafcast.session import work_folder
+from loafcast.session import releases_scratch
 from loafcast.settings import BREAD, DELIVERY, TEST_FROM, SalesRules
 from loafcast.sources.tables import Table
 
@@ -40,6 +41,7 @@ def suspect_quantities(
     return demand.suspect_quantities(History(spark, data_dir, rules).daily_sales(), factor)
 
 
+@releases_scratch
 def label_drift(
     spark: SparkSession, data_dir: str, *, test_from: date = TEST_FROM, rules: SalesRules = BREAD
 ) -> DataFrame:
@@ -47,6 +49,7 @@ def label_drift(
     return demand.label_drift(History(spark, data_dir, rules).daily_sales(), test_from)
 
 
+@releases_scratch
 def demand_factors(
     spark: SparkSession, data_dir: str, *, sweeps: int = 10, rules: SalesRules = BREAD
 ) -> DataFrame:

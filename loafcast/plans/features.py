@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loafcast.history import History
-from loafcast.operators import features
+from loafcast.operators import features, holidays
 from loafcast.operators.dictionaries import build_dictionaries
 from loafcast.operators.features import BASE_COLUMNS, GAP, QUANTITY
 from loafcast.panel import Panel
-from loafcast.session import work_folder
+from loafcast.session import releases_scratch, scratch_scope, work_folder
 from loafcast.settings import BREAD, SERIES, SalesRules
 from loafcast.sources.tables import Table
 
@@ -15,11 +15,14 @@ from loafcast.sources.tables import Table
 def holiday_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand the holiday rules into `holidays`: each holiday, and the next day on which shops open.
 
-    No country is built in: the rules are whatever the data folder's `holiday_rules` table holds.
+    The rules are the data folder's `holiday_rules`, or else Serbia's. Once the table is stored in a
+    data folder, by giving that as `output_dir`, the other jobs read it instead of expanding the rules.
     """
-    return Table(spark, f"{work_folder(spark, output_dir)}/holidays").replace(History(spark, data_dir).calendar)
+    calendar = holidays.holiday_calendar(History(spark, data_dir).holiday_rules())
+    return Table(spark, f"{work_folder(spark, output_dir)}/holidays").replace(calendar)
 
 
+@scratch_scope()
 def label_dictionaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SalesRules = BREAD
 ) -> DataFrame:
@@ -28,11 +31,13 @@ def label_dictionaries(
     return table.replace(build_dictionaries(History(spark, data_dir, rules).daily_sales()))
 
 
+@releases_scratch
 def base_features(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
     """Add the delivery gap, calendar columns and codes to the daily sales, as the base of both models."""
     return Panel.of(History(spark, data_dir, rules)).base.select(*BASE_COLUMNS)
 
 
+@scratch_scope()
 def quantity_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SalesRules = BREAD
 ) -> DataFrame:
@@ -45,6 +50,7 @@ def quantity_features(
     return table.replace(rows.select(*BASE_COLUMNS, *QUANTITY.history))
 
 
+@scratch_scope()
 def gap_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SalesRules = BREAD
 ) -> DataFrame:
@@ -57,16 +63,19 @@ def gap_features(
     return table.replace(rows.select(*BASE_COLUMNS, *GAP.history).drop("deliveries"))
 
 
+@releases_scratch
 def causal_quantity_features(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
     """Build the quantity model's label and 41 features from past sales only."""
     return Panel.of(History(spark, data_dir, rules)).training_rows(QUANTITY)
 
 
+@releases_scratch
 def causal_gap_features(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
     """Build the gap model's label and 35 features from past gaps only."""
     return Panel.of_sales(History(spark, data_dir, rules).daily_sales()).training_rows(GAP)
 
 
+@releases_scratch
 def quantity_scoring_rows(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
     """Reduce each series to the one row of features from which its next quantity is predicted."""
     panel = Panel.of(History(spark, data_dir, rules))
@@ -74,6 +83,7 @@ def quantity_scoring_rows(spark: SparkSession, data_dir: str, *, rules: SalesRul
     return rows.select(*SERIES, "next_day", *QUANTITY.features)
 
 
+@releases_scratch
 def gap_scoring_rows(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
     """Reduce each series to the features and two anchor dates from which its next date is predicted."""
     panel = Panel.of_sales(History(spark, data_dir, rules).daily_sales())
