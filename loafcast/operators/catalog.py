@@ -125,3 +125,9 @@ def catalog_changes(current: DataFrame, records: DataFrame) -> DataFrame:
         .where(F.col("applied").isNull() | (arrival > F.col("applied")))
         .select(*current.columns)
     )
+
+
+def recategorised(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ids of the products that are in only one of two lists of usable products, or differ in category."""
+    old, new = (products.select("product_id", "category_description") for products in (before, after))
+    return old.union(new).groupBy(*old.columns).count().where("count = 1").select("product_id").distinct()

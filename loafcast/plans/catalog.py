@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loafcast.history import History
-from loafcast.operators import catalog
-from loafcast.session import materialize, side_by_side, work_folder
-from loafcast.settings import BREAD, SalesRules
+from loafcast.operators import catalog, merging, sales
+from loafcast.operators.joins import lookup
+from loafcast.operators.movements import kept_lines
+from loafcast.session import materialize, scratch_scope, side_by_side, work_folder
+from loafcast.settings import BREAD, SERIES, SalesRules
 from loafcast.sources.catalog_updates import catalog_records, unusable_files
 from loafcast.sources.inputs import read_input
 from loafcast.sources.tables import KeyedTable, Table
@@ -31,6 +33,7 @@ def read_catalog_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _update_records(spark, data_dir, work_folder(spark, output_dir)).drop("landed_at")
 
 
+@scratch_scope()
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the update files, in order of arrival, to the stored `catalog` and return it.
 
@@ -50,3 +53,35 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: Table(spark, f"{folder}/ignored_records").replace(catalog.ignored_records(records)),
     )
     return table.read().drop("landed_at")
+
+
+def backfill_catalog_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SalesRules = BREAD
+) -> DataFrame:
+    """Carry the catalog updates through the stored `catalog_sales`, so that they equal a full rerun.
+
+    A product that becomes bread enters with its whole history, one that ceases to be goes, and one
+    that changes category gets the other uplift. Only these products' series are rewritten, so the
+    same catalog again changes nothing. Returns each day with its sale at the start and now.
+    """
+    history, folder = History(spark, data_dir, rules), work_folder(spark, output_dir)
+    table, applied = KeyedTable(spark, f"{folder}/catalog_sales", SERIES), Table(spark, f"{folder}/sales_products")
+
+    def sales_of(products: DataFrame) -> DataFrame:
+        totals = sales.daily_totals(kept_lines(history.lines(), products))
+        return sales.daily_sales(totals, rules).select(*sales.SALES_COLUMNS)
+
+    products = applied.read_or_build(lambda: history.products)
+    stored, updated = side_by_side(
+        spark, lambda: table.read_or_build(lambda: sales_of(products)), lambda: upsert_catalog(spark, data_dir, folder)
+    )
+    with scratch_scope():
+        wanted = materialize(catalog.usable_products(updated, rules))
+        changed = materialize(catalog.recategorised(products, wanted))
+        if not changed.isEmpty():
+            restated = materialize(sales_of(wanted.join(changed, "product_id", "left_semi")))
+            table.upsert(merging.restated_series(lookup(stored, changed, ["product_id"]), restated))
+            applied.replace(wanted)
+
+    before = lookup(*(each.read_writes(each.writes()[:1]) for each in (table, applied)), ["product_id"])
+    return merging.sales_before_and_after(before, lookup(table.read(), applied.read(), ["product_id"]))

@@ -1,16 +1,21 @@
 """Merges and upserts give the result of a full rerun, however they are cut, repeated or stopped."""
 
+from datetime import date, datetime
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from loafcast.history import History
+from loafcast.operators.features import recent_history
 from loafcast.operators.merging import sales_history_features
-from loafcast.plans import incremental, publishing, tuning
+from loafcast.plans import catalog, incremental, loading, publishing, tuning
 from loafcast.sales_store import SalesStore
-from loafcast.settings import SERIES_DAY
+from loafcast.settings import SERIES, SERIES_DAY
+from loafcast.sources.inputs import SCHEMAS
 from loafcast.sources.tables import KeyedTable
 from tests import samples
-from tests.support import assert_matches_definition, assert_same_rows, stopping_at
+from tests.support import assert_matches_definition, assert_same_rows, rows_frame, stopping_at
 
 
 def test_merging_in_parts_and_after_stops_equals_one_merge(spark, dirty_dir, tmp_path):
@@ -33,6 +38,45 @@ def test_merging_in_parts_and_after_stops_equals_one_merge(spark, dirty_dir, tmp
     assert days.writes() == writes
 
 
+def test_a_days_load_reads_only_its_month_and_scoring_reads_no_day(spark, patterned_dir, tmp_path):
+    store = SalesStore(History(spark, patterned_dir), tmp_path)
+    store.start()
+    lines = samples.feed_file("day.csv", "delivery", ["C0|000|2021-04-28|P0|5", "C0|001|2021-04-28|P1|7"])
+    with patch.object(store.days, "_read_folders", wraps=store.days._read_folders) as reading:
+        store.merge(rows_frame(spark, lines, SCHEMAS["movement_feed"]))
+        recent = store.recent_history()
+
+    opened = {folder.rpartition("/")[2] for call in reading.call_args_list for folder in call.args[0]}
+    assert opened == {"month=2021-04", "000002-changes-load1"}
+    assert_same_rows(recent, recent_history(store.sales()))
+
+
+def test_catalog_changes_add_restate_and_delete_whole_products(spark, tmp_path):
+    lines = [samples.line("a", f"P{no}", day, 10.0) for no in range(4) for day in samples.days_from(date(2021, 1, 1), 61)]
+    changes = [("P1", "Sliced rye", samples.DAILY), ("P2", "Brown loaf", "Cakes"), ("P3", "New", samples.SLICED)]
+    update = "\n".join(map(",".join, [("procut_code", "product_name", "category_description"), *changes]))
+    data, rerun = (
+        samples.write_tables(tmp_path / name, deliveries=lines, product_returns=[], product_catalog=products)
+        for name, products in (("data", samples.CATALOG), ("rerun", [samples.CATALOG[0], *changes]))
+    )
+    samples.write_tables(data, catalog_files=[("update.csv", datetime(2022, 1, 1), update)])
+    table = KeyedTable(spark, tmp_path / "catalog_sales", SERIES)
+
+    for _ in range(2):
+        result = catalog.backfill_catalog_changes(spark, data, tmp_path)
+        assert len(table.writes()) == 2
+    assert_same_rows(table.read(), loading.prepare_daily_sales(spark, rerun))
+    assert_same_rows(
+        result.groupBy("product_id", "deliveries", "previous_sale", "sale", "change_type").count(),
+        [
+            ("P0", 10, 10.3, 10.3, "unchanged", 61),
+            ("P1", 10, 10.4, 10.3, "updated", 61),
+            ("P2", 10, 10.3, None, "deleted", 61),
+            ("P3", 10, None, 10.4, "inserted", 61),
+        ],
+    )
+
+
 def test_refreshed_features_equal_a_full_rebuild(spark, dirty_dir, tmp_path):
     arrivals, output = samples.Arrivals(dirty_dir, tmp_path / "data", ["movement_feed"], parts=2), tmp_path / "output"
     for _ in range(2):
