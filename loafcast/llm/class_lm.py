@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loafcast.llm.arrays import as_lists, bounds_of, group_sums
-from loafcast.llm.batches import Columns, Texts, Tokens, map_batches, per_text
-from loafcast.llm.corpus import store
+from loafcast.llm.batches import Columns, Texts, Tokens, map_batches, text_batches
+from loafcast.llm.corpus import fetch, store
 from loafcast.llm.counting import count_cells, count_values, count_vector
 from loafcast.llm.word_classes import END, FIRST_FREE, RARE, best_classes, class_pairs, exchange
 from loafcast.session import releases_scratch
 
-_BLOCK_WORDS = 512
-_PARTIAL_SCORES = "n_tokens long, n_known long, evidence double, by_class double, rare array<long>"
+_BLOCK_WORDS = 256
+_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, evidence double, by_class double, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     add-one unigram model; `score`, that under the class model; and the latter's `perplexity`.
     """
     score = partial(_partial_scores, lexicon=model.lexicon, classes=model.classes, by_class=model.by_class)
-    scored = docs.select("doc_id", per_text(score, _PARTIAL_SCORES).alias("found")).select("doc_id", "found.*")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    scored = map_batches(texts, score, _PARTIAL_SCORES)
     partial_scores = store(scored.withColumn("row", F.monotonically_increasing_id()))
 
     # The frequent words were scored in place, so this join has no hot key.
@@ -129,7 +130,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 def _lexicon(vocabulary: DataFrame, ends: int, settings: ClassSettings) -> Lexicon:
     frequent = vocabulary.where((F.col("n") >= settings.min_count) & ~F.col("value").isin(END, RARE))
-    top = frequent.orderBy(F.desc("n"), "value").limit(settings.classed_words).toArrow()
+    top = fetch(frequent.orderBy(F.desc("n"), "value").limit(settings.classed_words))
     return Lexicon(pd.Index(np.append([END, RARE], top["value"].to_numpy())), np.append([ends, 0], top["n"].to_numpy()))
 
 
@@ -145,11 +146,14 @@ def _word_classes(texts: DataFrame, lexicon: Lexicon, width: int, core_words: in
     pairs = count_vector(texts, pair_cells, core * core).reshape(core, core)
     settled = np.append(exchange(pairs, width), np.full(len(lexicon.counts) - core, RARE))
     table = class_pairs(pairs, settled[:core], width)
+    # Words are dealt to blocks in turn, so that the frequent ones do not share a block.
+    blocks = len(settled) // _BLOCK_WORDS + 1
 
     def neighbour_cells(batch: Texts, _: pa.RecordBatch) -> np.ndarray:
         numbers = lexicon.numbers(tokens_of(batch))
         places, around = np.flatnonzero(numbers >= core), settled[numbers]
-        rows = numbers[places] * 2 * width
+        turn, block = np.divmod(numbers[places], blocks)
+        rows = (block * _BLOCK_WORDS + turn) * 2 * width
         return np.concatenate([rows + around[places - 1], rows + width + around[places + 1]])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -157,10 +161,10 @@ def _word_classes(texts: DataFrame, lexicon: Lexicon, width: int, core_words: in
             for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
                 neighbours = counts.values.to_numpy().reshape(_BLOCK_WORDS, 2 * width)
                 seen = np.flatnonzero(neighbours.any(axis=1))
-                yield {"number": block * _BLOCK_WORDS + seen, "class": best_classes(neighbours[seen], table)}
+                yield {"number": seen * blocks + block, "class": best_classes(neighbours[seen], table)}
 
     neighbour_counts = count_cells(texts, neighbour_cells, _BLOCK_WORDS * 2 * width)
-    placed = map_batches(neighbour_counts, place, "number long, class long").toArrow()
+    placed = fetch(map_batches(neighbour_counts, place, "number long, class long"))
     classes = settled.copy()
     classes[placed["number"].to_numpy()] = placed["class"].to_numpy()
     return classes
@@ -172,15 +176,19 @@ def _trigram_cells(classes: np.ndarray, width: int) -> np.ndarray:
     return (np.where(previous == END, END, np.roll(classes, 2)) * width + previous) * width + classes
 
 
-def _partial_scores(texts: Texts, lexicon: Lexicon, classes: np.ndarray, by_class: np.ndarray) -> Columns:
+def _partial_scores(
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, classes: np.ndarray, by_class: np.ndarray
+) -> Iterator[Columns]:
     """All of a score but the `evidence`, log10(count + 1), of the `rare` words."""
-    tokens = tokens_of(texts)
-    numbers = lexicon.numbers(tokens)
-    counts, rare = lexicon.counts[numbers], numbers == RARE
-    return {
-        "n_tokens": np.diff(tokens.bounds),
-        "n_known": group_sums(counts > 0, tokens.bounds),
-        "evidence": group_sums(np.log10(counts + 1), tokens.bounds),
-        "by_class": group_sums(by_class.ravel()[_trigram_cells(classes[numbers], len(by_class))], tokens.bounds),
-        "rare": as_lists(tokens.hashes[rare].view(np.int64), bounds_of(group_sums(rare, tokens.bounds))),
-    }
+    for texts, rows in text_batches(batches):
+        tokens = tokens_of(texts)
+        numbers = lexicon.numbers(tokens)
+        counts, rare = lexicon.counts[numbers], numbers == RARE
+        yield {
+            "doc_id": rows["doc_id"],
+            "n_tokens": np.diff(tokens.bounds),
+            "n_known": group_sums(counts > 0, tokens.bounds),
+            "evidence": group_sums(np.log10(counts + 1), tokens.bounds),
+            "by_class": group_sums(by_class.ravel()[_trigram_cells(classes[numbers], len(by_class))], tokens.bounds),
+            "rare": as_lists(tokens.hashes[rare].view(np.int64), bounds_of(group_sums(rare, tokens.bounds))),
+        }

@@ -5,14 +5,24 @@ rows with different texts are still different documents, and rows equal in both
 Operators read only the columns they name, so no other column can clash with theirs.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loafcast.session import materialize, setting
 
 DOC = "doc struct<doc_id: long, text_hash: long>"
 MAX_STRATA = 1000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# A step's shuffle files can be as large as the corpus, so they go as soon as it ends. Texts reach
+# Python in small batches, because each batch is held both outside the JVM's heap and in the worker.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def doc_key() -> Column:
@@ -32,11 +42,25 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a scratch table, then free the shuffle files behind it, which can be as large as the corpus."""
-    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    """Run one step of an operator into a scratch table."""
+    with _step_settings(rows.sparkSession):
         return materialize(rows)
 
 
+def fetch(rows: DataFrame) -> pa.Table:
+    """Run one step of an operator whose result has a size that a model's settings bound."""
+    with _step_settings(rows.sparkSession):
+        return rows.toArrow()
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as stack:
+        for key, value in _STEP_SETTINGS.items():
+            stack.enter_context(setting(spark, key, value))
+        yield
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` rows, chosen by their hash and so the same in every run."""
     likely = rows.where(_draw(rows) * rows.count() <= _with_margin(size))

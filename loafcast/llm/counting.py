@@ -1,6 +1,7 @@
 """Counting over a whole corpus without making a Spark row of every token."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from loafcast.llm.arrays import as_lists, bounds_of, group_sums, run_heads
 from loafcast.llm.batches import Columns, Texts, arrow_schema, map_batches, text_batches
+from loafcast.llm.corpus import fetch
 
-FLUSH_VALUES = 1 << 22
+FLUSH_VALUES = 1 << 21
 BLOCK_CELLS = 1 << 14
 SHARD_BYTES = 1 << 21
 _SHARD_ROW_BYTES = 64
@@ -21,6 +23,7 @@ _LARGEST_COUNT = np.iinfo(np.int16).max
 _TALLIES = "bucket int, shard int, keys array<int>, counts array<short>"
 
 ValuesOf = Callable[[Texts, pa.RecordBatch], np.ndarray]
+Tally = tuple[np.ndarray, np.ndarray]
 
 
 def count_values(docs: DataFrame, values_of: ValuesOf) -> DataFrame:
@@ -33,11 +36,31 @@ def count_values(docs: DataFrame, values_of: ValuesOf) -> DataFrame:
     return map_batches(docs, partial_counts, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
 
 
-def count_cells(docs: DataFrame, cells_of: ValuesOf, block_cells: int = BLOCK_CELLS) -> DataFrame:
+def count_cells(docs: DataFrame, cells_of: ValuesOf, block_cells: int) -> DataFrame:
     """Count into a long vector. The row `block` holds the `counts` of the cells from `block * block_cells` on."""
+    return _summed_blocks(docs, partial(_tallies, values_of=cells_of), block_cells)
 
+
+def count_vector(docs: DataFrame, cells_of: ValuesOf, size: int) -> np.ndarray:
+    """Count into a vector whose size a model's settings fix, and fetch it. Each task sends its counts once."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        own = np.zeros(size, np.int64)
+        for texts, rows in text_batches(batches):
+            np.add.at(own, cells_of(texts, rows), 1)
+        yield np.flatnonzero(own), own[own > 0]
+
+    blocks = fetch(_summed_blocks(docs, tally, BLOCK_CELLS))
+    counts = np.zeros((size // BLOCK_CELLS + 1, BLOCK_CELLS), np.int64)
+    counts[blocks["block"].to_numpy()] = _flat(blocks["counts"]).reshape(-1, BLOCK_CELLS)
+    return counts.ravel()[:size]
+
+
+def _summed_blocks(
+    docs: DataFrame, tallies: Callable[[Iterator[pa.RecordBatch]], Iterator[Tally]], block_cells: int
+) -> DataFrame:
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for cells, counts in _tallies(batches, cells_of):
+        for cells, counts in tallies(batches):
             blocks, places = np.divmod(cells, block_cells)
             bounds = _run_bounds(blocks)
             yield {"block": blocks[bounds[:-1]], "places": as_lists(places, bounds), "counts": as_lists(counts, bounds)}
@@ -45,19 +68,11 @@ def count_cells(docs: DataFrame, cells_of: ValuesOf, block_cells: int = BLOCK_CE
     def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(block_cells, np.int64)
         for batch in batches:
-            np.add.at(counts, _flat(batch["places"]), _flat(batch["counts"]).astype(np.int64))
+            np.add.at(counts, _flat(batch["places"]), _flat(batch["counts"]))
         yield pa.record_batch({"block": [key[0].as_py()], "counts": [counts]})
 
-    partial = map_batches(docs, partial_counts, "block long, places array<int>, counts array<int>")
-    return partial.groupBy("block").applyInArrow(total, "block long, counts array<long>")
-
-
-def count_vector(docs: DataFrame, cells_of: ValuesOf, size: int) -> np.ndarray:
-    """Count into a vector whose size a model's settings fix, and fetch it."""
-    blocks = count_cells(docs, cells_of).toArrow()
-    counts = np.zeros((size // BLOCK_CELLS + 1, BLOCK_CELLS), np.int64)
-    counts[blocks["block"].to_numpy()] = _flat(blocks["counts"]).reshape(-1, BLOCK_CELLS)
-    return counts.ravel()[:size]
+    parts = map_batches(docs, partial_counts, "block long, places array<int>, counts array<long>")
+    return parts.groupBy("block").applyInArrow(total, "block long, counts array<long>")
 
 
 class HasKeys(Protocol):
@@ -123,7 +138,7 @@ def with_key_counts(
     return sharded.cogroup(replies.groupBy("shard")).applyInArrow(conclude, schema)
 
 
-def _tallies(batches: Iterable[pa.RecordBatch], values_of: ValuesOf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tallies(batches: Iterable[pa.RecordBatch], values_of: ValuesOf) -> Iterator[Tally]:
     """Distinct values in order, with their counts, for each stretch of about `FLUSH_VALUES` values."""
     held, size = [], 0
     for texts, rows in text_batches(batches):
