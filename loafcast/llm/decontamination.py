@@ -108,7 +108,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> Data
 def _agreeing(scheme: SeedScheme) -> Column:
     """A bit for each place around a hit at which both texts have the same word."""
     places = range(scheme.reach() + scheme.window)
-    return F.expr(" + ".join(f"if(context[{i}] = item_context[{i}] AND context[{i}] != 0, {1 << i}L, 0)" for i in places))
+    bits = [f"if(context[{i}] = item_context[{i}] AND context[{i}] != 0, {1 << i}L, 0)" for i in places]
+    return F.expr(" + ".join(bits))
 
 
 def _matched(scheme: SeedScheme) -> Column:

@@ -26,7 +26,8 @@ MAX_SIZES = 256
 _SLOTS = "size long, first_rank long, end_rank long, first_sequence long, bins long, pattern int"
 _PLACEMENT = ("start", "length", "sequence_id", "offset", "pattern")
 _PIECES = (
-    "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, pattern int, token_ids binary"
+    "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, "
+    "pattern int, token_ids binary"
 )
 
 
@@ -115,7 +116,8 @@ def _slots(pieces: DataFrame, rules: PackingRules) -> tuple[DataFrame, int]:
     for number, (pattern, bins) in enumerate(full_enough):
         ends = dealt + pattern * bins
         shared = {"first_sequence": sequences, "bins": bins, "pattern": number}
-        slots += [{"size": sizes[i], "first_rank": dealt[i], "end_rank": ends[i], **shared} for i in pattern.nonzero()[0]]
+        for used in np.flatnonzero(pattern):
+            slots.append({"size": sizes[used], "first_rank": dealt[used], "end_rank": ends[used], **shared})
         dealt, sequences = ends, sequences + bins
     return small_frame(pieces.sparkSession, slots, _SLOTS), sequences
 

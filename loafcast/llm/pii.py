@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loafcast.llm.batches import Columns, Texts, map_batches, per_text, text_batches
 from loafcast.llm.boosted_classifier import BoostedTrees, fit_trees, sigmoid
 from loafcast.llm.corpus import bounded_sample, store
-from loafcast.llm.pii_spans import KINDS, TRIGGER, Span, candidate_spans, certain_spans, describe
+from loafcast.llm.pii_spans import KINDS, TRIGGER, candidate_spans, certain_spans, describe
 from loafcast.session import scratch_scope
 
 MAX_CANDIDATES = 20_000
@@ -96,8 +96,8 @@ def _marked_lines(text: str) -> Iterator[tuple[int, str]]:
 
 def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for texts, rows in text_batches(batches):
-        found = []
-        for text, spans, held_out in zip(*(part.to_pylist() for part in (texts.strings, rows["spans"], rows["held_out"]))):
+        found, columns = [], (texts.strings, rows["spans"], rows["held_out"])
+        for text, spans, held_out in zip(*(column.to_pylist() for column in columns)):
             true = {(span["kind"], span["start"], span["end"]) for span in spans or []}
             found += [
                 (span.kind, describe(line, span), (span.kind, offset + span.start, offset + span.end) in true, held_out)

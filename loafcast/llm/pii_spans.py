@@ -75,7 +75,7 @@ def describe(text: str, span: Span) -> list[float]:
     after = text[span.end : span.end + _CONTEXT_LENGTH]
     groups = [len(group) for group in re.findall("[0-9]+", value)] or [0]
     parts = re.findall(r"\w+", value)
-    words_before, words_after = (set(re.findall(r"\w+", side.lower())) for side in (before, after))
+    nearby = [set(re.findall(r"\w+", side.lower())) for side in (before, after)]
     features = [
         *(span.kind == kind for kind in KINDS),
         *(len(value), sum(map(str.isalpha, value)), len(parts), len(parts[-1]) * parts[-1].isalpha()),
@@ -84,7 +84,7 @@ def describe(text: str, span: Span) -> list[float]:
         *("+" in value[:2], value[0] == "0", "::" in value, len(re.findall(_DOT, value))),
         *(_is_card(value), _is_address(value), bool(re.search(r"\b(?:19|20)[0-9]{2}\b", value))),
         *(_character_kind(before[-1:]), _character_kind(after[:1]), _character_kind(after[1:2])),
-        *(not words.isdisjoint(cues) for words in (words_before, words_after) for cues in (CUES[span.kind], CUES["other"])),
+        *(not words.isdisjoint(cues) for words in nearby for cues in (CUES[span.kind], CUES["other"])),
     ]
     return [float(feature) for feature in features]
 

@@ -29,7 +29,8 @@ class Encoder:
     """A tokenizer that ends every text with `end_id`. Only this process needs the file; tasks get a copy."""
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int) -> None:
-        definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
+        definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+        definition |= {"truncation": None, "padding": None}
         largest_id = max(end_id, *Tokenizer.from_str(json.dumps(definition)).get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()

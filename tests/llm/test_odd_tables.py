@@ -30,7 +30,8 @@ def benchmark_for(docs):
 
 def judged_urls(docs):
     pages = docs.withColumns({"page_id": F.col("doc_id"), "url": F.concat(F.lit("x://"), "lang", F.lit(".com/de/"))})
-    return filter_urls(pages.withColumnRenamed("text", "html"), queries.URL_RULES).withColumnRenamed("page_id", "doc_id")
+    judged = filter_urls(pages.withColumnRenamed("text", "html"), queries.URL_RULES)
+    return judged.withColumnRenamed("page_id", "doc_id")
 
 
 # Each operator, an expression on its result, and that expression's value for each of ROWS.
