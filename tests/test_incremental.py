@@ -52,7 +52,8 @@ def test_a_days_load_reads_only_its_month_and_scoring_reads_no_day(spark, patter
 
 
 def test_catalog_changes_add_restate_and_delete_whole_products(spark, tmp_path):
-    lines = [samples.line("a", f"P{no}", day, 10.0) for no in range(4) for day in samples.days_from(date(2021, 1, 1), 61)]
+    days = samples.days_from(date(2021, 1, 1), 61)
+    lines = [samples.line("a", f"P{no}", day, 10.0) for no in range(4) for day in days]
     changes = [("P1", "Sliced rye", samples.DAILY), ("P2", "Brown loaf", "Cakes"), ("P3", "New", samples.SLICED)]
     update = "\n".join(map(",".join, [("procut_code", "product_name", "category_description"), *changes]))
     data, rerun = (
