@@ -129,8 +129,12 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 
 def _lexicon(vocabulary: DataFrame, ends: int, settings: ClassSettings) -> Lexicon:
+    """The most frequent words that fit. Their lowest count is found first, so that no others are gathered."""
     frequent = vocabulary.where((F.col("n") >= settings.min_count) & ~F.col("value").isin(END, RARE))
-    top = fetch(frequent.orderBy(F.desc("n"), "value").limit(settings.classed_words))
+    levels = fetch(frequent.groupBy("n").count().orderBy(F.desc("n")).limit(settings.classed_words))
+    fitting = levels["n"].to_numpy()[levels["count"].to_numpy().cumsum() <= settings.classed_words]
+    chosen = frequent.where(F.col("n") >= int(fitting[-1])) if len(fitting) else frequent.limit(0)
+    top = fetch(chosen).sort_by([("n", "descending"), ("value", "ascending")])
     return Lexicon(pd.Index(np.append([END, RARE], top["value"].to_numpy())), np.append([ends, 0], top["n"].to_numpy()))
 
 
