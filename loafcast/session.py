@@ -13,6 +13,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,8 +89,10 @@ def keep_partitioned(rows: DataFrame) -> DataFrame:
     """
     if (scope := _SCOPE.get()) is None:
         return materialize(rows)
+    # Spark shares one cache among equal plans. The mark keeps another job from reading or dropping this one.
+    marked = rows.withColumn("_kept_by", F.lit(uuid.uuid4().hex))
     with _SESSION_SETUP, setting(rows.sparkSession, _ADAPT_CACHED_PLANS, "true"):
-        return scope.enter_context(cached(rows))
+        return scope.enter_context(cached(marked)).drop("_kept_by")
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -42,8 +43,11 @@ def frame(result: DataFrame) -> pd.DataFrame:
 
 
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
-    """The physical plan as text."""
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+    """The physical plan as text. It comes through a file, as very long answers can stall the JVM gateway."""
+    with TemporaryDirectory() as folder:
+        file = Path(folder, "plan.txt")
+        result._jdf.queryExecution().debug().toFile(str(file), 25, result.sparkSession._jvm.scala.Some(mode))
+        return file.read_text(encoding="utf-8")
 
 
 _WRITTEN_PLANS: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)

@@ -9,7 +9,7 @@ import pytest
 from loafcast.session import keep_partitioned, materialize, releases_scratch, shared_folder, work_folder
 from loafcast.sources import filesystem, tables
 from loafcast.sources.tables import KeyedTable, MonthlyTable, RunTable, Table
-from tests.support import assert_same_rows, rows_frame, stopping_at
+from tests.support import assert_same_rows, plan_of, rows_frame, stopping_at
 
 SCHEMA = "key string, value int"
 
@@ -89,11 +89,13 @@ def test_a_job_releases_its_own_scratch_and_caches_but_not_its_input(spark):
     @releases_scratch
     def job(rows):
         made.extend([materialize(rows), keep_partitioned(rows)])
+        assert "InMemoryTableScan" in plan_of(made[1]) and "InMemoryTableScan" not in plan_of(rows.alias("again"))
         return made[0].union(made[1])
 
     given = materialize(rows_frame(spark, [("a", 1)], SCHEMA))
     assert_same_rows(job(given).union(given), [("a", 1)] * 3)
-    assert not filesystem.exists(spark, made[0].inputFiles()[0]) and not made[1].is_cached
+    assert not filesystem.exists(spark, made[0].inputFiles()[0])
+    assert "InMemoryTableScan" not in plan_of(made[1].alias("again"))
 
 
 def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
