@@ -8,13 +8,13 @@ the benchmark's seeds, lets only the likely hits leave the scan.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loafcast.llm.arrays import as_lists, hash_windows
@@ -28,6 +28,7 @@ _FILTER_SHIFTS = (0, 6, 12, 18)
 _CELL_SHIFT = 24
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _SEEDS = "position long, seed long, context array<int>"
+_EXTENTS = f"{DOC}, item_id long, first_word long, end_word long"
 
 
 @dataclass(frozen=True)
@@ -95,28 +96,31 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> Data
 
     scan = partial(_seeds, scheme=scheme, cells=_seed_filter(tests))
     hits = map_batches(keyed_texts(docs), scan, f"{DOC}, {_SEEDS}").join(tests, "seed")
-    verified = hits.withColumn("agreeing", _agreeing(scheme)).withColumn("matched", _matched(scheme))
-    first = F.col("position") - scheme.reach()
-    extents = verified.groupBy("doc", "item_id", (F.col("matched") != 0).alias("holds")).agg(
-        F.min(first + F.expr("bit_count(~matched & (matched - 1))")).alias("first_word"),
-        F.max(first + F.length(F.bin("matched"))).alias("end_word"),
+    verified = map_batches(hits.drop("seed"), partial(_verified, scheme=scheme), _EXTENTS)
+    extents = verified.groupBy("doc", "item_id").agg(
+        F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")
     )
     overlap = F.struct("item_id", "first_word", "end_word")
-    return extents.where("holds").groupBy("doc").agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
-
-
-def _agreeing(scheme: SeedScheme) -> Column:
-    """A bit for each place around a hit at which both texts have the same word."""
-    places = range(scheme.reach() + scheme.window)
-    bits = [f"if(context[{i}] = item_context[{i}] AND context[{i}] != 0, {1 << i}L, 0)" for i in places]
-    return F.expr(" + ".join(bits))
-
-
-def _matched(scheme: SeedScheme) -> Column:
-    """The agreeing places of all windows around a hit that have enough of them."""
-    windows = [F.col("agreeing").bitwiseAND((1 << scheme.window) - 1 << start) for start in range(scheme.reach() + 1)]
-    held = [F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows]
-    return reduce(lambda left, right: left.bitwiseOR(right), held)
+    return extents.groupBy("doc").agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
+
+
+def _verified(batches: Iterator[pa.RecordBatch], scheme: SeedScheme) -> Iterator[Columns]:
+    """For each hit that lies in a window with enough agreeing words, how far those words reach."""
+    width = scheme.reach() + scheme.window
+    from_start = np.arange(width) - np.arange(scheme.reach() + 1)[:, None]
+    windows = (from_start >= 0) & (from_start < scheme.window)
+    for hits in batches:
+        ours, theirs = (hits[name].flatten().to_numpy().reshape(-1, width) for name in ("context", "item_context"))
+        agreeing = (ours == theirs) & (ours != 0)
+        enough = agreeing.astype(np.int8) @ windows.T >= hits["needed"].to_numpy()[:, None]
+        held = np.flatnonzero(enough.any(axis=1))
+        matched, first = agreeing[held] & (enough[held] @ windows), hits["position"].to_numpy()[held] - scheme.reach()
+        yield {
+            "doc": hits["doc"].take(held),
+            "item_id": hits["item_id"].take(held),
+            "first_word": first + matched.argmax(axis=1),
+            "end_word": first + width - matched[:, ::-1].argmax(axis=1),
+        }
 
 
 def _seed_filter(tests: DataFrame) -> np.ndarray:

@@ -31,8 +31,7 @@ class Encoder:
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int) -> None:
         definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
         definition |= {"truncation": None, "padding": None}
-        largest_id = max(end_id, *Tokenizer.from_str(json.dumps(definition)).get_vocab().values())
-        self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+        self.id_type = np.dtype("<u2" if max(end_id, _largest_id(definition)) < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
         self._starts_word = _word_heads(definition)
         # A worker keeps its copy of a broadcast between tasks, and with it the words encoded so far.
@@ -76,6 +75,12 @@ class Encoder:
         return ids
 
 
+def _largest_id(definition: dict) -> int:
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max([*ids, *(token["id"] for token in definition.get("added_tokens", []))])
+
+
 def _word_heads(definition: dict) -> np.ndarray:
     """Which bytes, following a space, allow a cut before that space. None do unless the tokenizer is plain."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
