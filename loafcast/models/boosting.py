@@ -6,16 +6,15 @@ an MLlib tree solves the weighted least-squares problem that they pose, and the
 """
 
 import math
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loafcast.models.ensemble import SCORE, VECTOR, Ensemble, TreeGrower, with_tree_sum
 from loafcast.models.grid import DEFAULT, SQUARED, TWEEDIE, TreeSettings
 from loafcast.session import cached, latest_copy
 
@@ -27,9 +26,6 @@ SEED = 7
 # Tweedie boosting stores the rows' scores after this many trees, so no round applies more than these.
 TREES_PER_STORED_SCORE = 50
 
-VECTOR = "_features"
-SCORE = "_score"
-
 
 @dataclass(frozen=True)
 class Booster:
@@ -44,7 +40,7 @@ class Booster:
 
     features: tuple[str, ...]
     settings: TreeSettings
-    trees: GBTRegressionModel | None
+    trees: Ensemble | None
     training_rows: int
     mean_label: float | None
 
@@ -65,7 +61,7 @@ class Booster:
         shorter = replace(self, settings=replace(self.settings, n_estimators=count))
         if self.trees is None or count == self.settings.n_estimators:
             return shorter
-        return replace(shorter, trees=_ensemble(self.trees.trees[:count], self.trees.treeWeights[:count]))
+        return replace(shorter, trees=Ensemble.of(self.trees.trees[:count], self.trees.treeWeights[:count]))
 
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -115,16 +111,14 @@ def _fit_vectors(
         trees = _boost_tweedie(examples, math.log(mean), settings, on_deviance)
     else:
         # MLlib fits each tree after the first to twice the residual, so its step is half the learning rate.
-        boosted = GBTRegressor(maxIter=settings.n_estimators, stepSize=settings.learning_rate / 2, seed=SEED)
-        trees = boosted.setParams(**_tree_options(settings)).fit(examples)
+        steps = {"maxIter": settings.n_estimators, "stepSize": settings.learning_rate / 2}
+        trees = Ensemble.boosted(examples, seed=SEED, **steps, **_tree_options(settings))
     return Booster(tuple(features), settings, trees, count, mean)
 
 
 def _tree_options(settings: TreeSettings) -> dict:
     """MLlib draws the share of features anew for each split rather than for each tree."""
     return {
-        "featuresCol": VECTOR,
-        "predictionCol": SCORE,
         "maxDepth": settings.depth,
         "featureSubsetStrategy": "all" if settings.colsample_bytree >= 1 else str(settings.colsample_bytree),
         "minInstancesPerNode": MIN_ROWS_PER_LEAF,
@@ -134,15 +128,14 @@ def _tree_options(settings: TreeSettings) -> dict:
 
 def _boost_tweedie(
     examples: DataFrame, start: float, settings: TreeSettings, on_deviance: Callable[[float], None] | None
-) -> GBTRegressionModel:
+) -> Ensemble:
     """Take one shrunken Newton step per tree from the score `start`, which the first tree absorbs."""
     low, high = 1 - TWEEDIE_POWER, 2 - TWEEDIE_POWER
     fitted_term, label_term = F.exp(high * F.col("so_far")), F.col("label") * F.exp(low * F.col("so_far"))
     curvature = high * fitted_term - low * label_term
     step = settings.learning_rate * (label_term - fitted_term) / curvature
     deviance = 2 * (fitted_term / high - label_term / low + F.pow("label", high) / (low * high))
-    # A forest of one tree on all rows is a plain tree that can draw a share of the features.
-    learner = RandomForestRegressor(numTrees=1, bootstrap=False, weightCol="weight", **_tree_options(settings))
+    grower, total = TreeGrower(**_tree_options(settings)), F.col("so_far") + F.col(SCORE)
 
     trees, stored_trees = [], 0
     stored = scored = examples.withColumn("so_far", F.lit(0.0))
@@ -150,28 +143,14 @@ def _boost_tweedie(
         for number in range(settings.n_estimators):
             rows, goal = (scored, step) if trees else (scored.withColumn("so_far", F.lit(start)), step + start)
             problem = rows.select(VECTOR, goal.alias("label"), curvature.alias("weight"))
-            trees += learner.setSeed(SEED + number).fit(problem).trees
-            newer = _ensemble(trees[stored_trees:], [1.0] * (len(trees) - stored_trees))
-            scored = newer.transform(stored).withColumn("so_far", F.col("so_far") + F.col(SCORE)).drop(SCORE)
+            trees.append(grower.grow(problem, SEED + number))
+            scored = with_tree_sum(stored, trees[stored_trees:]).withColumn("so_far", total).drop(SCORE)
             if on_deviance:
                 on_deviance(scored.agg(F.avg(deviance)).first()[0])
             if len(trees) % TREES_PER_STORED_SCORE == 0 and len(trees) < settings.n_estimators:
                 stored = scored = renew(scored)
                 stored_trees = len(trees)
-    return _ensemble(trees, [1.0] * len(trees))
-
-
-def _ensemble(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
-    """Make one MLlib model of separate trees. PySpark does not wrap this constructor of the JVM class."""
-    gateway = SparkSession.active().sparkContext._gateway
-    package = "org.apache.spark.ml.regression"
-    members = gateway.new_array(getattr(gateway.jvm, f"{package}.DecisionTreeRegressionModel"), len(trees))
-    factors = gateway.new_array(gateway.jvm.double, len(trees))
-    for place, (tree, weight) in enumerate(zip(trees, weights)):
-        members[place], factors[place] = tree._java_obj, weight
-    build = getattr(gateway.jvm, f"{package}.GBTRegressionModel")
-    model = GBTRegressionModel(build(f"trees_{uuid.uuid4().hex}", members, factors, trees[0].numFeatures))
-    return model.setFeaturesCol(VECTOR).setPredictionCol(SCORE)
+    return Ensemble.of(trees, [1.0] * len(trees))
 
 
 def absolute_error(label: str, prediction: Column | float | None) -> Column:

@@ -6,11 +6,11 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loafcast.models.boosting import Booster
+from loafcast.models.ensemble import Ensemble
 from loafcast.models.grid import TreeSettings
 from loafcast.operators.dictionaries import new_entries
 from loafcast.session import for_each, materialize, side_by_side, small_frame
@@ -81,7 +81,7 @@ class ModelStore:
         entries = self._entries()
 
         def booster(entry: Row) -> Booster:
-            trees = GBTRegressionModel.load(f"{self.folder}/{entry.version}/{entry.model}") if entry.has_trees else None
+            trees = Ensemble.load(f"{self.folder}/{entry.version}/{entry.model}") if entry.has_trees else None
             settings = TreeSettings.from_row(entry)
             return Booster(tuple(entry.features), settings, trees, entry.training_rows, entry.mean_label)
 

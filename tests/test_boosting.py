@@ -3,8 +3,10 @@
 import math
 from dataclasses import replace
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import functions as F
 
 from loafcast.models import boosting, grid
@@ -107,6 +109,17 @@ def test_tweedie_leaves_out_negative_labels_but_keeps_zeros(rows, boosters):
     assert_same_rows(booster.predict(rows), boosters[TWEEDIE].predict(rows))
 
 
+@pytest.mark.parametrize("objective", [SQUARED, TWEEDIE])
+def test_no_tree_is_wrapped_in_python_and_plain_mllib_reads_the_saved_model(rows, tmp_path, objective):
+    settings, folder = replace(SMALL, objective=objective, n_estimators=3), str(tmp_path / "model")
+    with patch.object(DecisionTreeRegressionModel, "__init__", side_effect=AssertionError("wrapped a tree")):
+        trees = boosting.fit(rows, FEATURES, "y", settings).first(2).trees
+        trees.save(folder)
+    vectors = boosting.with_vector(rows, FEATURES)
+    ours, plain = (model.transform(vectors).drop(boosting.VECTOR) for model in (trees, GBTRegressionModel.load(folder)))
+    assert_same_rows(plain, ours)
+
+
 def test_a_model_with_nothing_to_learn_predicts_nothing(rows):
     no_rows = boosting.fit(rows.where("id < 0"), FEATURES, "y", SMALL)
     no_demand = boosting.fit(rows.where("y = 0"), FEATURES, "y", replace(SMALL, objective=TWEEDIE))
