@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from loafcast.history import History
 from loafcast.operators.features import recent_history
-from loafcast.operators.merging import sales_history_features
+from loafcast.operators.merging import SALES_FEATURES_SCHEMA, sales_history_features
 from loafcast.plans import catalog, incremental, loading, publishing, tuning
 from loafcast.sales_store import SalesStore
 from loafcast.settings import SERIES, SERIES_DAY
 from loafcast.sources.inputs import SCHEMAS
-from loafcast.sources.tables import KeyedTable
+from loafcast.sources.tables import KeyedTable, MonthlyTable
 from tests import samples
 from tests.support import assert_matches_definition, assert_same_rows, rows_frame, stopping_at
 
 
+def stored_features(spark, folder):
+    return MonthlyTable(spark, folder / "sales_features", SERIES_DAY, SALES_FEATURES_SCHEMA).read()
+
+
 def test_merging_in_parts_and_after_stops_equals_one_merge(spark, dirty_dir, tmp_path):
     arrivals = samples.Arrivals(dirty_dir, tmp_path / "data", ["movement_feed"], parts=3)
 
@@ -86,7 +90,21 @@ def test_refreshed_features_equal_a_full_rebuild(spark, dirty_dir, tmp_path):
     assert incremental.refresh_changed_features(spark, arrivals.folder, output).isEmpty()
 
     rebuilt = sales_history_features(SalesStore(History(spark, dirty_dir), output).sales())
-    assert_same_rows(KeyedTable(spark, output / "sales_features", SERIES_DAY).read(), rebuilt)
+    assert_same_rows(stored_features(spark, output), rebuilt)
+
+
+def test_refreshing_the_features_of_a_recent_day_reads_only_its_month(spark, tmp_path):
+    data, output = samples.patterned_history(tmp_path / "data"), tmp_path / "output"
+    day = max(line[2] for line in samples.patterned_deliveries())
+    samples.write_tables(data, movement_feed=samples.feed_file("day.csv", "delivery", [f"C0|000|{day}|P0|5"]))
+    store = SalesStore(History(spark, data), output)
+    store.start()
+    with patch.object(MonthlyTable, "read", autospec=True, side_effect=MonthlyTable.read) as reading:
+        changed = incremental.refresh_changed_features(spark, data, output)
+
+    assert [call.args[1:] for call in reading.call_args_list] == [({str(day)[:7]},)] * 2
+    assert_same_rows(changed.selectExpr(*SERIES, "string(date)"), [("000", "P0", str(day))])
+    assert_same_rows(stored_features(spark, output), sales_history_features(store.sales()))
 
 
 @pytest.mark.parametrize("job", [incremental.extend_dictionaries, tuning.store_best_parameters])
