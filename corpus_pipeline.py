@@ -2,17 +2,25 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loafcast.llm.corpus import store
+from loafcast.llm.corpus import step_settings, store
 from loafcast.llm.decontamination import drop_contaminated
 from loafcast.llm.jaccard_join import drop_near_duplicates
 from loafcast.llm.language_id import fit_language_model, keep_identified
 from loafcast.llm.line_dedup import drop_repeated_lines
 from loafcast.llm.queries import packed_pieces, read_table
-from loafcast.session import releases_scratch
+from loafcast.session import releases_scratch, scratch_scope
+from loafcast.sources import filesystem
+from loafcast.sources.tables import Table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +71,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def run_resumably(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, Table]:
+    """Like `run`, but keep every stage's result under `output_dir`, and return these tables by stage.
+
+    A run is named after its input files. While they are unchanged, another call goes on from the
+    stage at which the last one stopped; once they change, it starts afresh beside the earlier run.
+    """
+    files = filesystem.fingerprint(spark, [f"{data_dir}/{name}.parquet" for name in ("documents", "benchmark")])
+    tables = {name: Table(spark, f"{output_dir}/{files % 2**64:016x}/{name}") for name, _ in STAGES}
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        with scratch_scope(), step_settings(spark):
+            docs = tables[name].read_or_build(partial(stage, spark, docs, data_dir))
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="the folder that keeps the stages' results")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    for name, table in run_resumably(spark, options.data_dir, options.output_dir).items():
+        print(name, table.read().count(), table.current_writes()[0].path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -43,18 +43,19 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Run one step of an operator into a scratch table."""
-    with _step_settings(rows.sparkSession):
+    with step_settings(rows.sparkSession):
         return materialize(rows)
 
 
 def fetch(rows: DataFrame) -> pa.Table:
     """Run one step of an operator whose result has a size that a model's settings bound."""
-    with _step_settings(rows.sparkSession):
+    with step_settings(rows.sparkSession):
         return rows.toArrow()
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Bound the disk and memory that the operators' plans take while the block runs them."""
     with ExitStack() as stack:
         for key, value in _STEP_SETTINGS.items():
             stack.enter_context(setting(spark, key, value))

@@ -13,7 +13,7 @@ from loafcast.llm import queries
 from loafcast.session import shared_folder
 from tests.llm import brute_force
 from tests.llm.samples import prose
-from tests.support import assert_same_rows, frame, rows_frame
+from tests.support import assert_same_rows, frame, rows_frame, stopping_at
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +68,9 @@ def test_documents_of_withheld_labels_are_judged_as_labelled(spark, data_root, t
     assert kept[1] > 0.98 and kept[0] < 0.3
 
 
-def test_each_stage_of_the_pipeline_takes_its_share_and_scratch_is_released(spark, tmp_path):
+@pytest.fixture
+def clean_pieces(spark, tmp_path):
+    """Write a corpus in which each stage has something to remove, and give the pieces of what should remain."""
     random = Random(12)
     clean, item, footer = [prose(random, 120) for _ in range(20)], prose(random, 20), prose(random, 9)
     rewrapped, leaking = clean[1].replace(" ", "\n", 1) + " end", f"{prose(random, 50)} {item}"
@@ -76,10 +78,42 @@ def test_each_stage_of_the_pipeline_takes_its_share_and_scratch_is_released(spar
     corpus = rows_frame(spark, enumerate(texts), "doc_id long, text string").selectExpr("*", "'north' AS lang")
     corpus.write.parquet(f"{tmp_path}/documents.parquet")
     rows_frame(spark, [(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    return queries.packed_pieces(rows_frame(spark, enumerate([texts[0], *clean[1:]]), "doc_id long, text string"))
+
+
+def test_each_stage_of_the_pipeline_takes_its_share_and_scratch_is_released(spark, tmp_path, clean_pieces):
     scratch = Path(shared_folder(spark).removeprefix("file:"), "loafcast")
     before = set(scratch.glob("*"))
 
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert len(set(scratch.glob("*")) - before) == 1
-    remaining = rows_frame(spark, enumerate([texts[0], *clean[1:]]), "doc_id long, text string")
-    assert_same_rows(pieces, queries.packed_pieces(remaining))
+    assert_same_rows(pieces, clean_pieces)
+
+
+def test_a_stopped_pipeline_repeats_no_finished_stage(spark, tmp_path, clean_pieces, capsys):
+    arguments = [str(tmp_path), str(tmp_path / "output")]
+    with stopping_at("decontamination"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    names, counts, folders = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+
+    assert list(map(int, counts[:4])) == [23, 22, 21, 20]
+    assert [len(list(tmp_path.glob(f"output/*/{name}/*/*"))) for name in names] == [1, 1, 1, 2, 1]
+    assert_same_rows(spark.read.parquet(folders[-1]), clean_pieces)
+
+
+@pytest.mark.parametrize("changed", ["documents", "benchmark"])
+def test_new_input_files_start_the_pipeline_afresh(spark, tmp_path, monkeypatch, changed):
+    def add_row(name):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+
+    def rows_seen():
+        return corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "output"))["copy"].read().count()
+
+    copy = ("copy", lambda session, _, folder: queries.read_table(session, folder, changed))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [copy])
+    add_row("documents")
+    add_row("benchmark")
+    assert rows_seen() == 1
+    add_row(changed)
+    assert rows_seen() == 2
