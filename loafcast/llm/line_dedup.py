@@ -4,9 +4,12 @@ Similar lines are found by a segment-partition join (Li, Deng, Wang and Feng, "P
 Of `max_edits + 1` separate segments of a line, the edits leave one untouched, and a similar line
 holds that one at nearly the same place. So each line is indexed under its segments and its length,
 and probes with the few substrings that could be a segment of a line no longer than itself.
+
+Lines that fill in one template share a segment without being similar. Any separate segments serve,
+though, so the lines of such a crowd are cut finer and indexed under their `max_edits + 1` rarest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -28,6 +31,9 @@ MAX_EDITS = 3
 MIN_FUZZY_LENGTH = 30
 # Lengths that agree in this many leading bits share one layout of segments, and so one index.
 _LAYOUT_BITS = 4
+# In a crowd, segments are this many times narrower, down to this many code points.
+_FINER = 4
+_NARROWEST = 4
 _SUSPECTS = f"{DOC}, line_no int, line string, sketch long, {KEYS}"
 
 
@@ -86,7 +92,8 @@ def _later_lines(docs: DataFrame, max_edits: int, min_fuzzy_length: int) -> Data
 
     lines = suspects.groupBy("digest", "line", "sketch", "keys").agg(F.count("*").alias("typicality"))
     lines = lines.withColumn("bytes", F.octet_length("line"))
-    groups = similar_groups(lines, ["line", "sketch"], partial(_NearLines, max_edits=max_edits))
+    rekey = partial(_by_rarest_segments, max_edits=max_edits, min_fuzzy_length=min_fuzzy_length)
+    groups = similar_groups(lines, ["line", "sketch"], partial(_NearLines, max_edits=max_edits), rekey)
     placed = suspects.select("digest", F.struct("doc", "line_no").alias("place"))
     places = store(placed.join(groups, "digest").drop("digest"))
     firsts = store(places.groupBy("component").agg(F.min("place").alias("first")))
@@ -94,6 +101,13 @@ def _later_lines(docs: DataFrame, max_edits: int, min_fuzzy_length: int) -> Data
     return later.groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
 
 
+def _by_rarest_segments(crowd: DataFrame, max_edits: int, min_fuzzy_length: int) -> DataFrame:
+    """New `keys` for the `line` of each `node`, which index it where it differs most from the others."""
+    find = partial(_fine_segments, max_edits=max_edits, min_fuzzy_length=min_fuzzy_length)
+    lines = crowd.select(F.col("node").alias("doc"), F.col("line").alias("text"))
+    return with_key_counts(lines, find, partial(_rarest_indexed, max_edits=max_edits), f"node long, {KEYS}")
+
+
 class _Segments(NamedTuple):
     """The keys of a batch's lines. A line too short for edits has one key, that of its whole text."""
 
@@ -109,6 +123,17 @@ def _layouts(lengths: np.ndarray) -> np.ndarray:
     return lengths >> dropped << dropped
 
 
+def _probed_layouts(
+    lengths: np.ndarray, max_edits: int, min_fuzzy_length: int
+) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Each layout that a similar line, no longer, can have: whether it is the lines' own, those lines, and it."""
+    for lost in range(max_edits + 1):
+        layouts = _layouts(lengths - lost)
+        unseen = (lost == 0) | (layouts != _layouts(lengths - lost + 1))
+        chosen = np.flatnonzero(unseen & (lengths - lost >= min_fuzzy_length))
+        yield lost == 0, chosen, layouts[chosen]
+
+
 def _segments(texts: Texts, max_edits: int, min_fuzzy_length: int) -> _Segments:
     lines, byte_at = texts.lines(), np.flatnonzero(texts.character_heads())
     firsts = np.searchsorted(byte_at, lines.starts)
@@ -121,33 +146,62 @@ def _segments(texts: Texts, max_edits: int, min_fuzzy_length: int) -> _Segments:
     # The first untouched segment, number i, has moved by at most i. The last is measured from the end.
     moves = [(number, shift) for number in range(max_edits) for shift in range(-number, number + 1)]
     numbers, shifts = np.array([*moves, (max_edits, 0)]).T
-    for lost in range(max_edits + 1):
-        layouts = _layouts(lengths - lost)
-        unseen = (lost == 0) | (layouts != _layouts(lengths - lost + 1))
-        chosen = np.flatnonzero(fuzzy & unseen & (lengths - lost >= min_fuzzy_length))[:, None]
-        width = layouts[chosen] // (max_edits + 1)
+    for own, chosen, layouts in _probed_layouts(lengths * fuzzy, max_edits, min_fuzzy_length):
+        chosen, layouts = chosen[:, None], layouts[:, None]
+        width = layouts // (max_edits + 1)
         last = lengths[chosen] - width
         begins = firsts[chosen] + np.where(numbers == max_edits, last, np.clip(numbers * width + shifts, 0, last))
         hashes = hash_spans(texts.data, byte_at[begins.ravel()], byte_at[(begins + width).ravel()])
-        keys = salted(hashes, (layouts[chosen] * (max_edits + 1) + numbers).ravel())
-        found.append((keys, np.repeat(chosen, len(numbers)), np.tile((shifts == 0) & (lost == 0), len(chosen))))
+        keys = salted(hashes, (layouts * (max_edits + 1) + numbers).ravel())
+        found.append((keys, np.repeat(chosen, len(numbers)), np.tile((shifts == 0) & own, len(chosen))))
     return _Segments(lines, fuzzy, *map(np.concatenate, zip(*found)))
 
 
-def _suspect_lines(doc: pa.Array, texts: Texts, segments: _Segments, counts: np.ndarray) -> Columns:
-    """The lines that share a key with another line, with the keys that they share."""
-    suspects = np.unique(segments.line_of_key[counts > 1])
+def _fine_segments(texts: Texts, max_edits: int, min_fuzzy_length: int) -> _Segments:
+    """Narrow segments along the whole of each text, which is one line. All that it could index are `indexed`."""
+    byte_at, lengths = np.flatnonzero(texts.character_heads()), pc.utf8_length(texts.strings).to_numpy().astype(int)
+    firsts, found = bounds_of(lengths + 1), []
+    # In a line that is no shorter, a move to the left must be made up for, and so costs two edits a step.
+    shifts = np.arange(-(max_edits // 2), max_edits + 1)
+    for own, chosen, layouts in _probed_layouts(lengths, max_edits, min_fuzzy_length):
+        usual = layouts // (max_edits + 1)
+        widths = np.maximum(usual // _FINER, np.minimum(usual, _NARROWEST))
+        bounds = bounds_of(lengths[chosen] // widths * len(shifts))
+        line, layout, width = (values[owners_of(bounds)] for values in (chosen, layouts, widths))
+        number, move = np.divmod(places_in(bounds), len(shifts))
+        begins = firsts[line] + np.clip(number * width + shifts[move], 0, lengths[line] - width)
+        hashes = hash_spans(texts.data, byte_at[begins], byte_at[begins + width])
+        found.append((salted(hashes, layout << 32 | number), line, (shifts[move] == 0) & own))
+    return _Segments(texts.lines(), np.ones(len(texts), bool), *map(np.concatenate, zip(*found)))
+
+
+def _rarest_indexed(node: pa.Array, _: Texts, segments: _Segments, counts: np.ndarray, max_edits: int) -> Columns:
+    own = np.flatnonzero(segments.indexed)
+    own = own[np.lexsort((counts[own], segments.line_of_key[own]))]
+    indexed = np.zeros(len(counts), bool)
+    indexed[own] = places_in(bounds_of(np.bincount(segments.line_of_key[own]))) <= max_edits
+    return {"node": node, "keys": _shared_keys(segments._replace(indexed=indexed), counts)}
+
+
+def _shared_keys(segments: _Segments, counts: np.ndarray) -> pa.ListArray:
+    """For each line, its distinct keys that occur more than once; none if it is too short for edits."""
     shared = np.flatnonzero((counts > 1) & segments.fuzzy[segments.line_of_key])
     shared = shared[np.lexsort((~segments.indexed[shared], segments.keys[shared], segments.line_of_key[shared]))]
     shared = shared[run_heads(segments.keys[shared]) | run_heads(segments.line_of_key[shared])]
-    per_line = np.bincount(segments.line_of_key[shared], minlength=len(segments.fuzzy))[suspects]
+    per_line = np.bincount(segments.line_of_key[shared], minlength=len(segments.fuzzy))
+    return key_lists(segments.keys[shared], segments.indexed[shared], bounds_of(per_line))
+
+
+def _suspect_lines(doc: pa.Array, texts: Texts, segments: _Segments, counts: np.ndarray) -> Columns:
+    """The lines that share a key with another line, with the keys that they share."""
+    suspects = np.unique(segments.line_of_key[counts > 1])
     lines = pc.split_pattern(texts.strings, "\n").flatten().take(suspects)
     return {
         "doc": doc.take(owners_of(segments.lines.bounds)[suspects]),
         "line_no": places_in(segments.lines.bounds)[suspects],
         "line": lines,
         "sketch": _sketches(Texts(lines)),
-        "keys": key_lists(segments.keys[shared], segments.indexed[shared], bounds_of(per_line)),
+        "keys": _shared_keys(segments, counts).take(suspects),
     }
 
 

@@ -7,6 +7,8 @@ least one of them indexes. The items under one key form a block.
    near copies, however large, with one comparison for each member.
 2. Blocks that then lie within one component are done. In each of the others, the largest component
    is the host and the rest are guests. Guests are compared with their hosts and with each other.
+3. Blocks crowded with guests wait for their turn, the most crowded longest, because the links found
+   in smaller blocks often settle them. Their items may also get new keys that tell them apart better.
 
 Comparisons run in tiles of bounded size, so a hot block spreads over many tasks, and a tile reports
 only the links that join two components. What is summed per block is stored before it is joined back,
@@ -14,7 +16,7 @@ because only then can Spark split that join's hot keys.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import attrgetter
 from typing import Protocol
 
@@ -32,6 +34,8 @@ KEYS = "keys array<struct<key: long, indexed: boolean>>"
 # Each side of a tile holds about this many bytes or this many items, whichever is reached first.
 SIDE_BYTES = 1 << 23
 SIDE_ITEMS = 1 << 10
+# The first turn takes blocks whose guests fill this many sides, and each later one this many times more.
+CROWD_GROWTH = 8
 _LINKS_PER_BATCH = 1 << 16
 
 
@@ -53,11 +57,14 @@ def key_lists(keys: np.ndarray, indexed: np.ndarray, bounds: np.ndarray) -> pa.L
     return as_lists(pa.StructArray.from_arrays([keys.view(np.int64), indexed], ["key", "indexed"]), bounds)
 
 
-def similar_groups(items: DataFrame, compared: Sequence[str], index_of: IndexOf) -> DataFrame:
+def similar_groups(
+    items: DataFrame, compared: Sequence[str], index_of: IndexOf, rekey: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Give the `digest` of each item a `component`, which it shares with all items reachable by links.
 
     `items` has a unique `digest`, distinct `keys`, `typicality`, the columns `compared` that the index reads,
-    and their size in `bytes`. Typicality only saves work; it never changes the components.
+    and their size in `bytes`. Typicality only saves work; it never changes the components. Nor does
+    `rekey`, which gets the items of crowded blocks, each with a `node`, and returns `node` and new `keys`.
     """
     items = store(items.withColumn("node", F.monotonically_increasing_id()))
     contents = items.select("node", *compared)
@@ -65,9 +72,19 @@ def similar_groups(items: DataFrame, compared: Sequence[str], index_of: IndexOf)
 
     links = _links(_leader_seats(members), contents, index_of)
     components = connected_components(links)
-    seats = store(_tiled(_unsettled_roles(_with_component(members, components))))
-    if not seats.isEmpty() and not (further := _links(seats, contents, index_of)).isEmpty():
-        components = connected_components(links.union(further))
+    for turn in count(1):
+        placed = _with_component(members, components)
+        hosts, crowded = _hosts(placed), F.col("guests") > SIDE_ITEMS * CROWD_GROWTH**turn
+        seats = store(_tiled(_unsettled_roles(placed, hosts.where(~crowded))))
+        if not seats.isEmpty() and not (further := _links(seats, contents, index_of)).isEmpty():
+            links = links.union(further)
+            components = connected_components(links)
+        if hosts.where(crowded).isEmpty():
+            break
+        members = store(members.join(hosts.where(crowded), "key", "left_semi"))
+        if rekey and turn == 1:
+            crowd = store(items.drop("keys").join(members, "node", "left_semi"))
+            members = store(_block_members(store(crowd.drop(*compared).join(rekey(crowd), "node"))))
     return _with_component(items.select("node", "digest"), components).drop("node")
 
 
@@ -113,15 +130,16 @@ def _leader_seats(members: DataFrame) -> DataFrame:
     return seats.withColumns({"indexed": ~F.col("probing"), "component": F.col("node")})
 
 
-def _unsettled_roles(members: DataFrame) -> DataFrame:
-    """The comparisons still owed: in each `group`, every probing item with every indexed one."""
-    hosts = store(
-        members.groupBy("key", "component")
-        .count()
-        .groupBy("key")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("host"), F.count("*").alias("parties"))
-        .where("parties > 1")
-    )
+def _hosts(members: DataFrame) -> DataFrame:
+    """For each block that spans several components, its `parties`: the `host`, and the number of `guests`."""
+    host = F.max(F.struct("count", "component"))["component"].alias("host")
+    guests = (F.sum("count") - F.max("count")).alias("guests")
+    parties = members.groupBy("key", "component").count()
+    return store(parties.groupBy("key").agg(host, guests, F.count("*").alias("parties")).where("parties > 1"))
+
+
+def _unsettled_roles(members: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The comparisons owed in the hosts' blocks: in each `group`, every probing item with every indexed one."""
     guest = F.col("component") != F.col("host")
 
     def role(group: Column, indexed: Column, probing: Column) -> Column:

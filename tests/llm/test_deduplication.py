@@ -1,6 +1,7 @@
 """Near-duplicate documents, repeated lines and repeated substrings, against brute force."""
 
 from random import Random
+from string import ascii_letters
 
 import pytest
 
@@ -19,6 +20,7 @@ def tiny_parts(monkeypatch):
     """Make shards and tiles so small that these few rows take the paths of a huge, skewed corpus."""
     monkeypatch.setattr(counting, "SHARD_BYTES", 10_000)
     monkeypatch.setattr(linking, "SIDE_ITEMS", 8)
+    monkeypatch.setattr(linking, "CROWD_GROWTH", 4)
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 1_000)
     monkeypatch.setattr(substring_dedup, "MERGE_WINDOWS", 500)
 
@@ -64,6 +66,26 @@ def test_only_the_first_of_similar_lines_stays(spark, tiny_parts):
     assert all(row.n_lines - row.n_removed == row.text.count("\n") + 1 for row in found if row.text)
 
 
+def test_lines_of_one_template_are_not_all_compared(spark, tiny_parts, monkeypatch):
+    random, seated, links = Random(5), [], linking._links
+    opening = prose(random, 30)[:70]
+    originals = [opening + "".join(random.choices(ascii_letters, k=random.randint(24, 28))) for _ in range(300)]
+    texts = numbered([*originals, *(mistyped(random, line, random.randint(1, 5)) for line in originals[:100])])
+    monkeypatch.setattr(linking, "_links", lambda seats, *rest: seated.append(seats.count()) or links(seats, *rest))
+
+    found = deduplicate_lines(documents(spark, texts)).collect()
+    assert {row.doc_id: row.text for row in found} == brute_force.without_later_lines(texts, 3, 30)
+    # Tiles over all pairs of these lines would seat each of them about a hundred times.
+    assert sum(seated) < 10 * len(texts)
+
+
+def test_lines_that_differ_in_one_short_field_are_still_grouped_exactly(spark, tiny_parts):
+    random = Random(6)
+    texts = numbered([f"Crate {random.randrange(10**7):07} left the bakery at dawn" for _ in range(70)])
+    found = deduplicate_lines(documents(spark, texts)).collect()
+    assert {row.doc_id: row.text for row in found} == brute_force.without_later_lines(texts, 3, 30)
+
+
 @pytest.mark.parametrize("size", [21, 400])
 def test_exactly_the_bytes_of_repeated_strings_go(spark, tiny_parts, size):
     random = Random(4)
