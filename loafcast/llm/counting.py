@@ -20,6 +20,7 @@ BLOCK_CELLS = 1 << 14
 SHARD_BYTES = 1 << 21
 _SHARD_ROW_BYTES = 64
 _LARGEST_COUNT = np.iinfo(np.int16).max
+_NO_SHARD = -1
 _TALLIES = "bucket int, shard int, keys array<int>, counts array<short>"
 
 ValuesOf = Callable[[Texts, pa.RecordBatch], np.ndarray]
@@ -115,15 +116,10 @@ def with_key_counts(
         senders = np.full(len(buckets), key[0].as_py())
         return pa.table({"bucket": buckets, "shard": senders, **_packed(slots, counts, bounds)}, tally_fields)
 
-    def reply(tallies: pa.Table) -> pa.Table:
-        keys = _flat(tallies["keys"])
-        codes, _ = pd.factorize(keys)
-        totals = np.bincount(codes, _flat(tallies["counts"]))[codes]
-        repeated = totals > 1
-        sizes = group_sums(repeated, bounds_of(_lengths(tallies["keys"])))
-        packed = _packed(keys[repeated], totals[repeated], bounds_of(sizes))
-        replies = pa.table({"bucket": tallies["bucket"], "shard": tallies["shard"], **packed}, tally_fields)
-        return replies.filter(sizes > 0)
+    def reply(key: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for answers in _answers(tallies):
+            buckets = np.full(len(answers["shard"]), key[0].as_py())
+            yield pa.RecordBatch.from_pydict({"bucket": buckets, **answers}, tally_fields)
 
     def conclude(shard: pa.Table, replies: pa.Table) -> pa.Table:
         texts = Texts(shard["text"].combine_chunks())
@@ -138,6 +134,37 @@ def with_key_counts(
     return sharded.cogroup(replies.groupBy("shard")).applyInArrow(conclude, schema)
 
 
+def _answers(tallies: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """For the shards that sent keys to one bucket, those of their keys that are repeated, with the totals.
+
+    A key that has reached the largest count is answered early and then held as a single entry, so
+    even one that every shard sends takes bounded memory.
+    """
+    held, arrived = [], 0
+    for batch in tallies:
+        senders = np.repeat(batch["shard"].to_numpy(), _lengths(batch["keys"]))
+        held.append(np.stack([senders, _flat(batch["keys"]), _flat(batch["counts"])]))
+        arrived += len(senders)
+        if arrived >= FLUSH_VALUES:
+            entries = np.hstack(held)
+            answers, full = _reaching(entries, _LARGEST_COUNT)
+            yield answers
+            keys = np.unique(entries[1, full])
+            standing = np.stack([np.full_like(keys, _NO_SHARD), keys, np.full_like(keys, _LARGEST_COUNT)])
+            held, arrived = [entries[:, ~full], standing], 0
+    yield _reaching(np.hstack(held), 2)[0]
+
+
+def _reaching(entries: np.ndarray, least: int) -> tuple[Columns, np.ndarray]:
+    """The answers for the entries whose keys occur `least` times or more, and which entries those are."""
+    senders, keys, counts = entries
+    codes, _ = pd.factorize(keys)
+    totals = np.bincount(codes, counts)[codes]
+    owed = (totals >= least) & (senders != _NO_SHARD)
+    bounds = _run_bounds(senders[owed])
+    return {"shard": senders[owed][bounds[:-1]], **_packed(keys[owed], totals[owed], bounds)}, totals >= least
+
+
 def _tallies(batches: Iterable[pa.RecordBatch], values_of: ValuesOf) -> Iterator[Tally]:
     """Distinct values in order, with their counts, for each stretch of about `FLUSH_VALUES` values."""
     held, size = [], 0
@@ -164,5 +191,5 @@ def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
-def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
+def _lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
