@@ -6,10 +6,10 @@ from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
-from loafcast.models import boosting, grid
+from loafcast.models import binned, boosting, grid
 from loafcast.models.explaining import feature_importance
 from loafcast.models.grid import SQUARED, TWEEDIE, TreeSettings
 from loafcast.models.service_level import fit_cover
@@ -18,6 +18,7 @@ from loafcast.session import materialize
 from tests.support import assert_same_rows, rows_frame, rows_of, stopping_at
 
 FEATURES = ["level", "unrelated"]
+WIDE_FEATURES = [f"x{place}" for place in range(24)]
 # A greedy tree splits the levels off one by one, so it takes three splits to part all four.
 SMALL = TreeSettings(max_depth=3, num_leaves=8, learning_rate=0.3, n_estimators=5)
 
@@ -120,6 +121,46 @@ def test_no_tree_is_wrapped_in_python_and_plain_mllib_reads_the_saved_model(rows
     assert_same_rows(plain, ours)
 
 
+@pytest.fixture(scope="module")
+def wide_rows(spark):
+    """More rows than the thresholds are drawn from, with a label that depends on three of `WIDE_FEATURES`."""
+    features = [F.rand(10 * place).alias(name) for place, name in enumerate(WIDE_FEATURES)]
+    values = spark.range(0, 30_000, numPartitions=3).select(*features)
+    return materialize(values.withColumn("y", F.expr("10 * x0 * x1 + exp(2 * x2) + rand(999)")))
+
+
+def test_squared_loss_gives_the_model_of_mllibs_own_boosting(wide_rows, monkeypatch):
+    monkeypatch.setattr(binned, "MIN_ROWS_PER_TASK", 5_000)
+    monkeypatch.setattr(binned, "SUMS_PER_MERGE", 3)
+    monkeypatch.setattr(binned, "MAX_CHAINED_SCORES", 2)
+    monkeypatch.setattr(boosting, "TREES_PER_STORED_SCORE", 2)
+    options = {"maxIter": 5, "maxDepth": 3, "stepSize": 0.15, "maxBins": 64, "minInstancesPerNode": 20}
+    vectors = boosting.with_vector(wide_rows, WIDE_FEATURES)
+    plain = GBTRegressor(featuresCol=boosting.VECTOR, labelCol="y", seed=boosting.SEED, **options).fit(vectors)
+    ours = boosting.fit(wide_rows, WIDE_FEATURES, "y", SMALL)
+    assert ours.predict(plain.transform(vectors), "ours").where("abs(ours - prediction) > 1e-9").isEmpty()
+
+
+def test_a_fit_caches_under_two_bytes_a_feature_and_nothing_afterwards(spark, wide_rows):
+    def cached_bytes():
+        return {each.id(): each.memSize() + each.diskSize() for each in spark._jsc.sc().getRDDStorageInfo()}
+
+    def note(_):
+        held.append(sum(size for number, size in cached_bytes().items() if number not in earlier))
+
+    earlier, held = set(spark._jsc.getPersistentRDDs()), []
+    boosting.fit(wide_rows, WIDE_FEATURES, "y", replace(SMALL, objective=TWEEDIE, n_estimators=10), note)
+    assert 0 < max(held) < 2 * len(WIDE_FEATURES) * wide_rows.count()
+    assert set(spark._jsc.getPersistentRDDs()) <= earlier
+
+
+@pytest.mark.parametrize("column", ["level", "y"])
+def test_a_value_that_is_no_number_stops_the_fit(rows, column):
+    spoiled = rows.withColumn(column, F.when(F.col("id") > 0, F.col(column)))
+    with pytest.raises(Exception, match="must not be null"):
+        boosting.fit(spoiled, FEATURES, "y", SMALL)
+
+
 def test_a_model_with_nothing_to_learn_predicts_nothing(rows):
     no_rows = boosting.fit(rows.where("id < 0"), FEATURES, "y", SMALL)
     no_demand = boosting.fit(rows.where("y = 0"), FEATURES, "y", replace(SMALL, objective=TWEEDIE))
