@@ -56,7 +56,9 @@ def stream_forecast_refresh(
     _, calendar = side_by_side(spark, sales.start, lambda: materialize(history.calendar))
     if models_dir is None and not saved.exists():
         start = sales.starting_sales()
-        saved.save(fit_models(Panel(start, materialize(build_dictionaries(start)), calendar), settings))
+        with scratch_scope():
+            panel = Panel(history.by_series(start), materialize(build_dictionaries(start)), calendar)
+            saved.save(fit_models(panel, settings))
     models, forecast = saved.load(), KeyedTable(spark, f"{folder}/live_forecast", SERIES)
 
     def scores() -> DataFrame:
