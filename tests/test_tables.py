@@ -9,7 +9,7 @@ import pytest
 from loafcast.session import keep_partitioned, materialize, releases_scratch, shared_folder, work_folder
 from loafcast.sources import filesystem, tables
 from loafcast.sources.tables import KeyedTable, MonthlyTable, RunTable, Table
-from tests.support import assert_same_rows, plan_of, rows_frame, stopping_at
+from tests.support import assert_same_rows, plan_of, rows_frame, stopping_at, watching_writes, written_plans
 
 SCHEMA = "key string, value int"
 
@@ -118,3 +118,15 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_monthly_table_is_loaded_without_a_shuffle_and_upserted_in_few_files(spark, tmp_path):
+    rows = spark.range(0, 8, numPartitions=4).selectExpr("date_add(date'2021-05-01', int(id)) AS date", "id AS value")
+    table = MonthlyTable(spark, tmp_path, ["date"], rows.schema)
+    with watching_writes(), written_plans() as plans:
+        table.replace(rows)
+    table.upsert(rows)
+
+    assert "Exchange" not in plans[0]
+    assert len(list(tmp_path.glob("*/*-changes/month=2021-05/*.parquet"))) == 1
+    assert_same_rows(table.read(), rows)
