@@ -2,7 +2,7 @@
 
 Each `fold_*` function takes the stored summaries of some series and new rows of `delivered_days`
 for the same series, and returns their new summaries. Both are already summed per day, so a single
-shuffle by series is safe and serves all steps.
+shuffle by series is safe and serves all steps. The new days are counted to size it, so they should be stored.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loafcast.operators.features import LAGS, gaps_between
 from loafcast.operators.ordering import newest_first
+from loafcast.session import spread
 from loafcast.settings import SERIES, SERIES_DAY
 
 _KEY_SCHEMA = "delivery_point_id string, product_id string"
@@ -38,9 +39,7 @@ def fold_recent_days(stored: DataFrame, days: DataFrame) -> DataFrame:
     """
     held = stored.select(*SERIES, F.inline(F.arrays_zip("recent_dates", "recent_deliveries")))
     return (
-        days.select(*SERIES_DAY, "delivered")
-        .union(held)
-        .repartition(*SERIES)
+        spread(days.select(*SERIES_DAY, "delivered").union(held), SERIES, days.count())
         .groupBy(*SERIES_DAY)
         .agg(F.sum("delivered").alias("delivered"))
         .withColumn("age", F.row_number().over(newest_first()))

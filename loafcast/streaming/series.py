@@ -29,9 +29,8 @@ def _fold_batch(
 ) -> None:
     if table.last_tag() == tag:
         return
-    days, stored = summaries.delivered_days(lines), table.read()
+    days, stored = materialize(summaries.delivered_days(lines)), table.read()
     if table.exists():
-        days = materialize(days)
         stored = stored.join(days.select(*SERIES).distinct(), SERIES, "left_semi")
     table.upsert(fold(stored, days), tag)
 
