@@ -83,10 +83,9 @@ def fold_known_dates(stored: DataFrame, days: DataFrame, needed: int) -> DataFra
     """
     first_known = Window.partitionBy(*SERIES).orderBy("known_at", "date")
     entry = F.when(F.col("place") <= needed, F.struct("known_at", "date"))
+    held = stored.select(*SERIES, F.inline("earliest"))
     return (
-        days.select(*SERIES, "known_at", "date")
-        .union(stored.select(*SERIES, F.inline("earliest")))
-        .repartition(*SERIES)
+        spread(days.select(*SERIES, "known_at", "date").union(held), SERIES, days.count())
         .groupBy(*SERIES_DAY)
         .agg(F.min("known_at").alias("known_at"))
         .withColumn("place", F.row_number().over(first_known))
