@@ -7,8 +7,8 @@ from loafcast.operators import features, holidays
 from loafcast.operators.dictionaries import build_dictionaries
 from loafcast.operators.features import BASE_COLUMNS, GAP, QUANTITY
 from loafcast.panel import Panel
-from loafcast.session import releases_scratch, scratch_scope, work_folder
-from loafcast.settings import BREAD, SERIES, SalesRules
+from loafcast.session import materialize, releases_scratch, scratch_scope, work_folder
+from loafcast.settings import BREAD, SERIES, SERIES_DAY, SalesRules
 from loafcast.sources.tables import Table
 
 
@@ -63,16 +63,21 @@ def gap_features(
     return table.replace(rows.select(*BASE_COLUMNS, *GAP.history).drop("deliveries"))
 
 
-@releases_scratch
+def _lasting_panel(history: History, calendar: DataFrame | None = None) -> Panel:
+    """A panel that a result can go on reading. Storing four columns of sales spares storing all features."""
+    sales = materialize(history.daily_sales().select(*SERIES_DAY, "sale"))
+    return Panel(history.by_series(sales), releases_scratch(build_dictionaries)(sales), calendar)
+
+
 def causal_quantity_features(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
     """Build the quantity model's label and 41 features from past sales only."""
-    return Panel.of(History(spark, data_dir, rules)).training_rows(QUANTITY)
+    history = History(spark, data_dir, rules)
+    return _lasting_panel(history, materialize(history.calendar)).training_rows(QUANTITY)
 
 
-@releases_scratch
 def causal_gap_features(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
     """Build the gap model's label and 35 features from past gaps only."""
-    return Panel.of_sales(History(spark, data_dir, rules).daily_sales()).training_rows(GAP)
+    return _lasting_panel(History(spark, data_dir, rules)).training_rows(GAP)
 
 
 @releases_scratch
