@@ -28,7 +28,8 @@ def returns_to_prior_delivery(
     spark: SparkSession, data_dir: str, *, within_days: int = 7, rules: SalesRules = BREAD
 ) -> DataFrame:
     """Recompute net sales, charging returns booked between deliveries to the delivery they came from."""
-    return returns.returns_to_prior_delivery(History(spark, data_dir, rules).daily_totals(), within_days, rules)
+    history = History(spark, data_dir, rules)
+    return returns.returns_to_prior_delivery(history.by_series(history.daily_totals()), within_days, rules)
 
 
 def sale_corrections(spark: SparkSession, data_dir: str, *, rules: SalesRules = BREAD) -> DataFrame:
