@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loafcast.history import ExportedHistory, History
 from loafcast.operators import catalog, movements, sales
-from loafcast.session import side_by_side, work_folder
+from loafcast.session import scratch_scope, side_by_side, work_folder
 from loafcast.settings import BREAD, DELIVERY, LINE_FIELDS, RETURN, SalesRules
 from loafcast.sources.feed import FeedIntake
 from loafcast.sources.inputs import read_input
@@ -48,6 +48,7 @@ def prepare_daily_sales(
     return _store_daily_sales(History(spark, data_dir, rules), output_dir)
 
 
+@scratch_scope()
 def daily_sales_from_files(
     spark: SparkSession,
     data_dir: str,

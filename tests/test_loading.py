@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from loafcast.history import History
+from loafcast.history import ExportedHistory, History
 from loafcast.plans import loading
 from loafcast.plans.features import holiday_calendar
 from loafcast.session import setting
@@ -16,7 +16,7 @@ from loafcast.sources.inputs import InputError
 from loafcast.sources.tables import Table
 from loafcast.sources.text_files import read_movements
 from tests import samples
-from tests.support import assert_matches_definition, assert_same_rows, defined_frame, rows_of, stored
+from tests.support import assert_matches_definition, assert_same_rows, defined_frame, plan_of, rows_of, stored
 
 EVERY_SERIES = SalesRules(more_dates_than=0)
 
@@ -155,3 +155,11 @@ def test_feed_lines_go_to_the_typed_table_or_to_quarantine_once(spark, dirty_dir
     rejected = rows_of(stored(spark, tmp_path, "quarantine").select("raw_line", "status"))
     assert len(rejected) == (~readable).sum()
     assert {("C0|T1|2022-01-03|P0|1||", "extra_fields"), ("C0|T1|NULL|P0|x", "missing_field")} < set(rejected)
+
+
+def test_broken_records_come_from_the_pass_that_looks_for_open_quotes(spark, exports):
+    (exports / "deliveries.csv").write_text(f"C1|7|2018\n{DELIVERIES}")
+    files = {f"{name}_file": f"{name}.csv" for name in ("deliveries", "returns", "catalog")}
+    broken = ExportedHistory(spark, str(exports), **files, multi_line=True).broken_records()
+    assert "FileScan csv" not in plan_of(broken)
+    assert [row.broken_record for row in broken.collect()] == ["C1|7|2018"]
