@@ -1,10 +1,13 @@
 """Fitting, saving and explaining single models, on planted patterns."""
 
 import math
+from contextlib import closing
 from dataclasses import replace
 from itertools import pairwise
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
@@ -187,3 +190,23 @@ def test_the_cover_reaches_its_level_in_narrow_and_in_wide_groups(rows):
     covered = fit_cover(rows, FEATURES, "y", 0.9, SMALL).predict(rows, "cover")
     shares = covered.groupBy("level").agg(F.avg((F.col("y") <= F.col("cover")).cast("double")))
     assert [share for _, share in rows_of(shares)] == pytest.approx([0.9] * 4, abs=0.02)
+
+
+@pytest.mark.parametrize("count", [300, 50_000])
+def test_bundled_features_have_the_sums_of_each_feature_alone(spark, count):
+    sizes, random = [65, 2, 65, 7, 1, 12, 64], np.random.default_rng(1)
+    bins, labels = [random.integers(0, size, count) for size in sizes], random.random(count)
+    examples = spark.createDataFrame(pa.table([*bins, labels], names=list("abcdefgy"))).coalesce(1)
+    packed = binned.pack(examples, count, [np.arange(size - 1) + 0.5 for size in sizes])
+    tree = [(0, 3, 2, 1), (2, 0, 40, 3)], np.zeros(5)
+
+    def by_hand(chosen):
+        terms = [np.ones(count), labels, labels**2]
+        return [[np.bincount(line[chosen], term[chosen], binned.BINS) for line in bins] for term in terms]
+
+    with closing(binned.BinnedRows(packed, 8)) as cached:
+        whole = cached.sums(lambda values, _: [values, values**2])
+        parts = cached.node_sums(lambda values, _: [values, values**2], tree, [4, 1])
+    assert len(packed.bundles) == 3
+    np.testing.assert_allclose(whole, by_hand(labels >= 0), rtol=1e-12)
+    np.testing.assert_allclose(parts, [by_hand((bins[3] > 2) & (bins[0] > 40)), by_hand(bins[3] <= 2)], rtol=1e-12)
