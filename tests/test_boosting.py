@@ -13,6 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionMode
 from pyspark.sql import functions as F
 
 from loafcast.models import binned, boosting, grid
+from loafcast.models.examples import SharedRows
 from loafcast.models.explaining import feature_importance
 from loafcast.models.grid import SQUARED, TWEEDIE, TreeSettings
 from loafcast.models.service_level import fit_cover
@@ -210,3 +211,9 @@ def test_bundled_features_have_the_sums_of_each_feature_alone(spark, count):
     assert len(packed.bundles) == 3
     np.testing.assert_allclose(whole, by_hand(labels >= 0), rtol=1e-12)
     np.testing.assert_allclose(parts, [by_hand((bins[3] > 2) & (bins[0] > 40)), by_hand(bins[3] <= 2)], rtol=1e-12)
+
+
+def test_shared_rows_keep_negative_labels_for_squared_loss_only(rows):
+    shared = SharedRows(rows.withColumn("y", F.when(F.col("id") < 20, -1.0).otherwise(F.col("y"))))
+    stumps = [TreeSettings(1, 2, 0.3, 1, objective=name) for name in (SQUARED, TWEEDIE, SQUARED)]
+    assert [boosting.fit(shared, FEATURES, "y", each).training_rows for each in stumps] == [2020, 2000, 2020]
