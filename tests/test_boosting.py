@@ -13,6 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionMode
 from pyspark.sql import functions as F
 
 from loafcast.models import binned, boosting, grid
+from loafcast.models.ensemble import Ensemble
 from loafcast.models.examples import SharedRows
 from loafcast.models.explaining import feature_importance
 from loafcast.models.grid import SQUARED, TWEEDIE, TreeSettings
@@ -217,3 +218,13 @@ def test_shared_rows_keep_negative_labels_for_squared_loss_only(rows):
     shared = SharedRows(rows.withColumn("y", F.when(F.col("id") < 20, -1.0).otherwise(F.col("y"))))
     stumps = [TreeSettings(1, 2, 0.3, 1, objective=name) for name in (SQUARED, TWEEDIE, SQUARED)]
     assert [boosting.fit(shared, FEATURES, "y", each).training_rows for each in stumps] == [2020, 2000, 2020]
+
+
+@pytest.mark.parametrize("objective", [SQUARED, TWEEDIE])
+def test_errors_equal_those_of_the_predictions_and_need_no_mllib_model(wide_rows, objective):
+    with patch.object(Ensemble, "of_nodes", side_effect=AssertionError("built a model")):
+        booster = boosting.fit(wide_rows, WIDE_FEATURES, "y", TreeSettings(8, 256, 0.3, 2, objective=objective))
+        errors = boosting.errors_by_length(booster, wide_rows, "y", [2, 1])
+        assert boosting.errors_by_length(booster, wide_rows.where("y < 0"), "y", [1, 2]) == [None, None]
+    predicted = [booster.first(count).predict(wide_rows) for count in (2, 1)]
+    assert errors == pytest.approx([each.selectExpr("avg(abs(y - prediction))").first()[0] for each in predicted], 1e-9)
