@@ -228,3 +228,12 @@ def test_errors_equal_those_of_the_predictions_and_need_no_mllib_model(wide_rows
         assert boosting.errors_by_length(booster, wide_rows.where("y < 0"), "y", [1, 2]) == [None, None]
     predicted = [booster.first(count).predict(wide_rows) for count in (2, 1)]
     assert errors == pytest.approx([each.selectExpr("avg(abs(y - prediction))").first()[0] for each in predicted], 1e-9)
+
+
+def test_the_deviance_after_every_tree_takes_two_passes_in_all(rows):
+    deviances, by_hand = [], "avg(4 * pow(sqrt(y) - sqrt(prediction), 2) / sqrt(prediction))"
+    with patch.object(binned.BinnedRows, "total", autospec=True, side_effect=binned.BinnedRows.total) as total:
+        booster = boosting.fit(rows, FEATURES, "y", replace(SMALL, objective=TWEEDIE), deviances.append)
+    shorter = [booster.first(count + 1).predict(rows) for count in range(SMALL.n_estimators)]
+    assert deviances == pytest.approx([each.selectExpr(by_hand).first()[0] for each in shorter], 1e-9)
+    assert total.call_count == 2
