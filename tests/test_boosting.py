@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
-from loafcast.models import binned, boosting, grid
+from loafcast.models import binned, boosting, grid, splitting
 from loafcast.models.ensemble import Ensemble
 from loafcast.models.examples import SharedRows
 from loafcast.models.explaining import feature_importance
@@ -237,3 +237,10 @@ def test_the_deviance_after_every_tree_takes_two_passes_in_all(rows):
     shorter = [booster.first(count + 1).predict(rows) for count in range(SMALL.n_estimators)]
     assert deviances == pytest.approx([each.selectExpr(by_hand).first()[0] for each in shorter], 1e-9)
     assert total.call_count == 2
+
+
+def test_thresholds_compute_a_derived_feature_only_for_the_drawn_rows(spark, monkeypatch):
+    monkeypatch.setattr(splitting, "ROWS_FOR_THRESHOLDS", 500)
+    derived = spark.range(0, 100_000, numPartitions=2).selectExpr("if(id = 77, raise_error('not drawn'), double(id))")
+    (thresholds,) = splitting.find_thresholds(derived, 100_000, boosting.SEED)
+    assert len(thresholds) > 50 and np.median(thresholds) == pytest.approx(50_000, rel=0.2)
