@@ -1,4 +1,4 @@
-"""Streams that keep running totals. Each batch is summed before any shuffle.
+"""Streams that keep running totals. Each batch is summed before any shuffle, where that shrinks it.
 
 Totals per product or per shop are the stream's state. Those per series and day, or per line, are as
 many as the history, so they live in a table stored by month, of which a batch reads only its own.
@@ -14,7 +14,7 @@ from loafcast.operators import sales
 from loafcast.operators.joins import lookup
 from loafcast.operators.movements import line_counts, repeated_lines, valid_lines
 from loafcast.operators.returns import return_rate_windows
-from loafcast.session import work_folder
+from loafcast.session import spread, work_folder
 from loafcast.settings import BREAD, DELIVERY, LINE_FIELDS, SERIES_DAY, SalesRules
 from loafcast.sources.tables import KeyedTable, MonthlyTable
 from loafcast.streaming.batches import add_to_totals, catch_up, upsert_aggregate
@@ -97,7 +97,8 @@ def stream_repeated_lines(
     combiners = {"copies": F.sum, "first_loaded_at": F.min, "last_loaded_at": F.max}
 
     def apply(batch: DataFrame, tag: str) -> None:
-        add_to_totals(counts, line_counts(batch), combiners, tag)
+        # Nearly all lines differ, so counting before the shuffle would hold a whole file split and shrink nothing.
+        add_to_totals(counts, line_counts(spread(batch, LINE_FIELDS, batch.count())), combiners, tag)
         repeated.upsert(repeated_lines(counts.read_tagged(tag)), tag)
 
     catch_up(lines, f"{counts.path}_checkpoint", apply)
