@@ -1,5 +1,6 @@
 """Fitting, saving and explaining single models, on planted patterns."""
 
+import gc
 import math
 from contextlib import closing
 from dataclasses import replace
@@ -244,3 +245,14 @@ def test_thresholds_compute_a_derived_feature_only_for_the_drawn_rows(spark, mon
     derived = spark.range(0, 100_000, numPartitions=2).selectExpr("if(id = 77, raise_error('not drawn'), double(id))")
     (thresholds,) = splitting.find_thresholds(derived, 100_000, boosting.SEED)
     assert len(thresholds) > 50 and np.median(thresholds) == pytest.approx(50_000, rel=0.2)
+
+
+@pytest.fixture
+def one_block(spark):
+    examples = spark.range(0, 100, numPartitions=1).selectExpr("double(id % 2) AS x", "double(id) AS y")
+    with closing(binned.BinnedRows(binned.pack(examples, 100, [np.array([0.5])]), 8)) as cached:
+        yield cached
+
+
+def test_a_pass_leaves_its_worker_few_objects_to_search_for_garbage(one_block):
+    assert one_block.total(lambda *_: np.array(len(gc.get_objects()))) < 11_000
