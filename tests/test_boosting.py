@@ -256,3 +256,13 @@ def one_block(spark):
 
 def test_a_pass_leaves_its_worker_few_objects_to_search_for_garbage(one_block):
     assert one_block.total(lambda *_: np.array(len(gc.get_objects()))) < 11_000
+
+
+def test_rows_are_binned_from_one_column_and_a_value_on_a_threshold_goes_left(spark):
+    examples = spark.range(0, 1_234, numPartitions=1).selectExpr("id % 5 - 2 AS x", "double(id) AS y")
+    kind = type(examples)
+    with patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as mapped:
+        (block,) = binned.pack(examples, 1_234, [np.array([-1.0, 0.5])]).blocks.collect()
+    assert len(mapped.call_args.args[0].columns) == 1
+    assert np.frombuffer(block.codes, np.uint16).tolist() == ([0, 0, 1, 2, 2] * 247)[:1_234]
+    assert np.frombuffer(block.labels).tolist() == list(range(1_234))
