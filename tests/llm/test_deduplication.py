@@ -5,7 +5,7 @@ from string import ascii_letters
 
 import pytest
 
-from loafcast.llm import counting, linking, substring_dedup
+from loafcast.llm import counting, linking, queries, substring_dedup
 from loafcast.llm.components import connected_components
 from loafcast.llm.jaccard_join import jaccard_components
 from loafcast.llm.line_dedup import deduplicate_lines
@@ -102,3 +102,18 @@ def test_exactly_the_bytes_of_repeated_strings_go(spark, tiny_parts, size):
     cut = {row.doc_id: (list(map(tuple, row.spans)), bytes(row.kept)) for row in found}
     assert cut == brute_force.without_repeats(texts, size)
     assert all(row.n_bytes == len((texts[row.doc_id] or "").encode()) for row in found)
+
+
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    def words(letters):
+        return " ".join("".join(random.choices(ascii_letters, k=letters)) for _ in range(60))
+
+    # Made-up passages of sixty words: one of 299 bytes and one of 419, each in two documents.
+    random = Random(5)
+    short, long = words(4), words(6)
+    texts = [f"({short})", f"[{short}]", f"({long})", f"[{long}]", words(9)]
+    rows_frame(spark, enumerate(texts), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = queries.repeated_substrings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in found] == [0, 0, 419, 419, 0]
+    assert [row.n_bytes for row in found] == [len(text) for text in texts]
