@@ -2,6 +2,9 @@
 
 import gc
 import math
+import platform
+import resource
+import time
 from contextlib import closing
 from dataclasses import replace
 from itertools import pairwise
@@ -13,7 +16,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
-from loafcast.models import binned, boosting, grid, splitting
+from loafcast.models import binned, boosting, grid, splitting, workers
 from loafcast.models.ensemble import Ensemble
 from loafcast.models.examples import SharedRows
 from loafcast.models.explaining import feature_importance
@@ -266,3 +269,23 @@ def test_rows_are_binned_from_one_column_and_a_value_on_a_threshold_goes_left(sp
     assert len(mapped.call_args.args[0].columns) == 1
     assert np.frombuffer(block.codes, np.uint16).tolist() == ([0, 0, 1, 2, 2] * 247)[:1_234]
     assert np.frombuffer(block.labels).tolist() == list(range(1_234))
+
+
+def test_a_pass_reuses_the_memory_that_it_has_freed(one_block):
+    def fresh_pages(*_):
+        for _ in range(3):
+            before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+            assert len([np.ones(250_000) for _ in range(20)]) == 20
+        return np.array(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+
+    assert one_block.total(fresh_pages) < 1_000 or platform.libc_ver()[0] != "glibc"
+
+
+def test_a_task_does_not_wait_for_the_end_of_its_rows(spark):
+    def seconds_to_read(numbers):
+        started = time.perf_counter()
+        assert list(numbers) == [1, 2, 3]
+        yield time.perf_counter() - started
+
+    numbers, task = spark.sparkContext.parallelize([1, 2, 3], 1), workers.as_task(seconds_to_read)
+    assert np.median([numbers.mapPartitions(task).sum() for _ in range(31)]) < 0.03
