@@ -289,3 +289,13 @@ def test_a_task_does_not_wait_for_the_end_of_its_rows(spark):
 
     numbers, task = spark.sparkContext.parallelize([1, 2, 3], 1), workers.as_task(seconds_to_read)
     assert np.median([numbers.mapPartitions(task).sum() for _ in range(31)]) < 0.03
+
+
+@pytest.mark.parametrize("rows_per_core", [40_000, 160_000])
+def test_more_rows_give_a_fit_more_tasks_and_not_larger_ones(spark, monkeypatch, rows_per_core):
+    monkeypatch.setattr(binned, "MAX_ROWS_PER_TASK", 40_000)
+    count = rows_per_core * spark.sparkContext.defaultParallelism
+    examples = spark.range(0, count, numPartitions=1).selectExpr("double(id % 2) AS x", "double(id) AS y")
+    tasks = binned.pack(examples, count, [np.array([0.5])]).blocks.glom().collect()
+    sizes = [sum(len(np.frombuffer(block.labels)) for block in blocks) for blocks in tasks]
+    assert (sum(sizes), max(sizes)) == (count, 40_000)
